@@ -63,7 +63,8 @@ def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: st
     eps = 1.0 / accuracy
     lo_p, hi_p = max(0.0, fraction - 4 * eps), min(1.0, fraction + 4 * eps)
     present = values.where(v.isNotNull())
-    stats = present.groupBy(*g).agg(
+    # Groups whose values are all null keep a row with n = 0 and null ranks.
+    stats = values.groupBy(*g).agg(
         F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
         F.percentile_approx(v, [lo_p, hi_p], accuracy).alias("_q"))
     stats = stats.select(*g, "n", "_min", "_max",
