@@ -29,32 +29,29 @@ def one_hot(col: Column | str, n_codes: int, prefix: str) -> list[Column]:
 def double_text(col: Column | str) -> Column:
     """A double written as the shortest decimal that reads back as the same value.
 
-    Whole numbers keep ``.0`` and no exponent is used (``3879.0``, ``12.5``, ``1e-05`` is
-    written ``0.00001``); missing is ``nan``. Spark's own cast gives the shortest digits but
-    switches to scientific notation outside [1e-3, 1e7), so those are expanded here.
+    Whole numbers keep ``.0`` and no exponent is used (``3879.0``, ``12.5``, ``0.00001``);
+    missing is ``nan``. The digits come from correctly rounded scientific forms with 15,
+    16 and 17 significant digits: the first one that reads back as the value is taken
+    and its trailing zeros dropped. (A 15-digit form that reads back is the only one of
+    that length, so it is also the shortest.)
     """
     c = F.col(col) if isinstance(col, str) else col
-    s = c.cast("string")
-    # Scientific form from the cast: mantissa digits and a base-ten exponent.
-    mant = F.regexp_extract(s, r"^(-?)(\d)(?:\.(\d+))?E(-?\d+)$", 0)
-    sign = F.regexp_extract(s, r"^(-?)\d", 1)
-    digits = F.concat(F.regexp_extract(s, r"^-?(\d)", 1),
-                      F.regexp_replace(F.regexp_extract(s, r"^-?\d\.(\d+)E", 1), r"0+$", ""))
-    exp = F.regexp_extract(s, r"E(-?\d+)$", 1).cast("int")
+    forms = [F.format_string(f"%.{p - 1}e", c) for p in (15, 16, 17)]
+    sci = F.when(forms[0].cast("double") == c, forms[0]) \
+        .when(forms[1].cast("double") == c, forms[1]).otherwise(forms[2])
+    sign = F.regexp_extract(sci, r"^(-?)", 1)
+    raw = F.concat(F.regexp_extract(sci, r"^-?(\d)", 1), F.regexp_extract(sci, r"^-?\d\.(\d+)e", 1))
+    digits = F.regexp_replace(raw, r"(?<=\d)0+$", "")
+    exp = F.regexp_extract(sci, r"e([+-]\d+)$", 1).cast("int")
     nd = F.length(digits)
-    # Positive exponent: digits shifted left, padded with zeros, then ".0" or a fraction.
     int_len = exp + 1
     big = F.when(nd <= int_len, F.concat(sign, F.rpad(digits, int_len, "0"), F.lit(".0"))) \
-        .otherwise(F.concat(sign, digits.substr(F.lit(1), int_len), F.lit("."),
-                            digits.substr(int_len + 1, nd)))
+        .otherwise(F.concat(sign, digits.substr(F.lit(1), int_len), F.lit("."), digits.substr(int_len + 1, nd)))
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, big).otherwise(small)
-    text = F.when(c.isNull() | F.isnan(c), F.lit("nan")) \
-        .when(c == F.lit(float("inf")), F.lit("inf")) \
-        .when(c == F.lit(float("-inf")), F.lit("-inf")) \
-        .when(F.length(mant) > 0, expanded) \
-        .otherwise(s)
-    return text
+    return (F.when(c.isNull() | F.isnan(c), F.lit("nan"))
+            .when(c == F.lit(float("inf")), F.lit("inf"))
+            .when(c == F.lit(float("-inf")), F.lit("-inf"))
+            .when(exp >= 0, big).otherwise(small))
 
 
 def int_text(col: Column | str) -> Column:
