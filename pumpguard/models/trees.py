@@ -1,0 +1,76 @@
+"""Staged scores of MLlib tree ensembles, from leaf indices and the model's leaf values.
+
+MLlib scores a boosted model with all its trees. Early stopping needs the score after
+every round, so each row's leaf in every tree is taken from the model's ``leafCol``
+output, and the leaf values are read once from the model description (leaves in
+pre-order, the order ``leafCol`` numbers them). Margins after each round are then
+running sums over a row's trees, computed by Spark; the leaf-value table is bounded by
+the model size, so it is broadcast.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_TREE = re.compile(r"^\s*Tree (\d+) \(weight ([^)]+)\):\s*$")
+_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
+
+
+def leaf_values(model) -> list[tuple[int, float, list[float]]]:
+    """(tree index, tree weight, leaf values in pre-order) for every tree of an ensemble."""
+    trees: list[tuple[int, float, list[float]]] = []
+    for line in model.toDebugString.splitlines():
+        m = _TREE.match(line)
+        if m:
+            trees.append((int(m.group(1)), float(m.group(2)), []))
+            continue
+        m = _LEAF.match(line)
+        if m and trees:
+            trees[-1][2].append(float(m.group(1)))
+    return trees
+
+
+def leaf_table(spark: SparkSession, model) -> DataFrame:
+    """(tree, leaf, value): weighted leaf contributions, one row per leaf of the model."""
+    rows = [(t, i, w * v) for t, w, vals in leaf_values(model) for i, v in enumerate(vals)]
+    return spark.createDataFrame(rows, "tree int, leaf int, value double")
+
+
+def tree_leaves(model, df: DataFrame, key: str, features_col: str = "features") -> DataFrame:
+    """(key, tree, leaf) for every row and tree."""
+    m = model.copy()
+    m.setLeafCol("_leaves")
+    if hasattr(m, "setFeaturesCol"):
+        m.setFeaturesCol(features_col)
+    scored = m.transform(df.select(key, features_col))
+    return scored.select(key, F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf")) \
+        .select(key, F.col("tree").cast("int"), F.col("leaf").cast("int"))
+
+
+def staged_margins(model, df: DataFrame, key: str, features_col: str = "features",
+                   upto: int | None = None) -> DataFrame:
+    """(key, round, margin): the boosted margin after each round 1..``upto`` (all by default)."""
+    spark = df.sparkSession
+    leaves = tree_leaves(model, df, key, features_col)
+    if upto is not None:
+        leaves = leaves.where(F.col("tree") < upto)
+    contrib = leaves.join(F.broadcast(leaf_table(spark, model)), ["tree", "leaf"])
+    running = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
+    return contrib.select(key, (F.col("tree") + 1).alias("round"), F.sum("value").over(running).alias("margin"))
+
+
+def margin_at(model, df: DataFrame, key: str, rounds: int, features_col: str = "features") -> DataFrame:
+    """(key, margin) using trees 1..``rounds``."""
+    spark = df.sparkSession
+    leaves = tree_leaves(model, df, key, features_col).where(F.col("tree") < rounds)
+    contrib = leaves.join(F.broadcast(leaf_table(spark, model)), ["tree", "leaf"])
+    return contrib.groupBy(key).agg(F.sum("value").alias("margin"))
+
+
+def logistic_prob(margin):
+    """Positive-class probability of MLlib's logistic-loss boosting: 1 / (1 + exp(-2m))."""
+    return 1.0 / (1.0 + F.exp(-2.0 * margin))
