@@ -26,7 +26,8 @@ def machine_ids(features: DataFrame, parts: Sequence[str] = MACHINE_PARTS) -> Da
     Ids are fitted over every row given (train and test together) and ordered by code
     point; the ranking is distributed (range partitions plus offsets).
     """
-    keyed = machine_key(features, parts)
+    # The keyed per-sample table feeds both the ranking and the join: materialise it once.
+    keyed = machine_key(features, parts).checkpoint(eager=True)
     ids = dense_ids(keyed, "machine_key", "machine_id")
     return keyed.join(ids, "machine_key")
 
