@@ -51,34 +51,26 @@ def dense_ids(keys: DataFrame, key_col: str, out: str = "id") -> DataFrame:
     return global_row_number(distinct, [key_col], out=out).withColumn(out, F.col(out) - 1)
 
 
-def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: str,
-                     ranks: dict[str, Column], fraction: float, accuracy: int = 10000) -> DataFrame:
-    """Exact k-th smallest values per group, for ranks near a known fraction of the count.
+def bracket_quantiles(v: Column, fraction: float, accuracy: int = 10000) -> Column:
+    """Aggregate: sketch quantiles just below and above ``fraction`` (an array of two)."""
+    eps = 1.0 / accuracy
+    return F.percentile_approx(v, [max(0.0, fraction - 4 * eps), min(1.0, fraction + 4 * eps)], accuracy)
 
-    ``ranks`` maps an output name to a 1-based rank expression over ``n`` (the group's
-    count of non-null values). An approximate quantile sketch, merged map-side, brackets
-    the ranks; counts verify the bracket (falling back to the whole range where it
-    misses), and only values inside the bracket are sorted per group. A group holding a
-    third of all rows therefore sorts only a sliver of them.
 
-    Returns ``group_cols``, ``n`` and one column per rank (null when the rank is outside
-    1..n).
+def bracket_counts(v: Column, lo: Column, hi: Column) -> list[Column]:
+    """Aggregates: values below the bracket and values inside it."""
+    return [F.count_if(v < lo).alias("_below"), F.count_if((v >= lo) & (v <= hi)).alias("_inside")]
+
+
+def pick_ranks(present: DataFrame, checked: DataFrame, group_cols: Sequence[str], value_col: str,
+               ranks: dict[str, Column]) -> DataFrame:
+    """Exact values at the ranks, given per-group n, _min, _max, _lo, _hi, _below, _inside.
+
+    Where the bracket misses a rank the group's whole range is used instead, so the
+    result is exact either way; only bracketed values are sorted.
     """
     g = list(group_cols)
     v = F.col(value_col)
-    eps = 1.0 / accuracy
-    lo_p, hi_p = max(0.0, fraction - 4 * eps), min(1.0, fraction + 4 * eps)
-    present = values.where(v.isNotNull())
-    # Groups whose values are all null keep a row with n = 0 and null ranks.
-    stats = values.groupBy(*g).agg(
-        F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
-        F.percentile_approx(v, [lo_p, hi_p], accuracy).alias("_q"))
-    stats = stats.select(*g, "n", "_min", "_max",
-                         F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    counted = (present.join(stats.select(*g, "_lo", "_hi"), g)
-               .groupBy(*g).agg(F.count_if(v < F.col("_lo")).alias("_below"),
-                                F.count_if((v >= F.col("_lo")) & (v <= F.col("_hi"))).alias("_inside")))
-    checked = stats.join(counted, g)
     ok = F.lit(True)
     for k in ranks.values():
         inside = (k < 1) | (k > F.col("n")) | ((F.col("_below") < k) & (k <= F.col("_below") + F.col("_inside")))
@@ -96,3 +88,29 @@ def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: st
     found = cand.where(F.col("_rank").isin(*[F.col(f"_k_{name}") for name in ranks])) \
         .groupBy(*g).agg(*picks)
     return bracket.select(*g, "n").join(found, g, "left")
+
+
+def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: str,
+                     ranks: dict[str, Column], fraction: float, accuracy: int = 10000) -> DataFrame:
+    """Exact k-th smallest values per group, for ranks near a known fraction of the count.
+
+    ``ranks`` maps an output name to a 1-based rank expression over ``n`` (the group's
+    count of non-null values). An approximate quantile sketch, merged map-side, brackets
+    the ranks; counts verify the bracket (falling back to the whole range where it
+    misses), and only values inside the bracket are sorted per group. A group holding a
+    third of all rows therefore sorts only a sliver of them.
+
+    Returns ``group_cols``, ``n`` and one column per rank (null when the rank is outside
+    1..n).
+    """
+    g = list(group_cols)
+    v = F.col(value_col)
+    present = values.where(v.isNotNull())
+    # Groups whose values are all null keep a row with n = 0 and null ranks.
+    stats = values.groupBy(*g).agg(
+        F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        bracket_quantiles(v, fraction, accuracy).alias("_q"))
+    stats = stats.select(*g, "n", "_min", "_max", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    counted = present.join(stats.select(*g, "_lo", "_hi"), g).groupBy(*g).agg(
+        *bracket_counts(v, F.col("_lo"), F.col("_hi")))
+    return pick_ranks(present, stats.join(counted, g), g, value_col, ranks)
