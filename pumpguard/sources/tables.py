@@ -78,3 +78,10 @@ def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prior_submission")
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a headed CSV file or folder: under a declared schema, or with inferred types."""
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
