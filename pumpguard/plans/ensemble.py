@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pumpguard.functions.stats import safe_corr
 from pumpguard.operators import scores as sc
 from pumpguard.operators.features import distinct_labels
-from pumpguard.presets import (FAMILY_RUNS, FAMILY_WEIGHTS, KEY, SUBMISSION_THRESHOLD, TARGET_POSITIVES,
+from pumpguard.presets import (FAMILY_WEIGHTS, KEY, SUBMISSION_THRESHOLD, TARGET_POSITIVES,
                                TARGET_TEST_SAMPLES)
 from pumpguard.session import new_work_dir
 from pumpguard.sources import tables
