@@ -60,8 +60,15 @@ def training_table(spark: SparkSession, data_dir: str, feature_set: str, categor
     from pumpguard.plans.encodings import encoded_rows
 
     rows = encoded_rows(spark, data_dir)
+    categorical = dict(categorical)
     if "machine_id" in categorical:
-        rows = cap_categories(rows, "machine_id", categorical["machine_id"])
+        # MLlib bins at most one value per training row, so a fold's training rows bound
+        # the id arity as well as maxBins does.
+        labelled = rows.where(F.col("split") == "train").count()
+        smallest_fold_train = labelled - -(-labelled // N_FOLDS) - 2
+        keep = max(1, min(categorical["machine_id"], smallest_fold_train - 1))
+        rows = cap_categories(rows, "machine_id", keep)
+        categorical["machine_id"] = keep
     table = assemble(rows.select(KEY, "split", "label", *feature_sets()[feature_set]),
                      feature_sets()[feature_set], categorical)
     path = f"{work}/design_{feature_set}"
