@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pumpguard.functions.encoding import composite_key, double_text, int_text, one_hot
 from pumpguard.operators.ranking import dense_ids, global_row_number
 from pumpguard.presets import DEVICE_CODES, KEY, N_FOLDS, SENSORS
+from pumpguard.session import materialize
 
 MACHINE_PARTS = ("work_hours", "device_type", "low_switch", "forward_pump")
 
@@ -27,7 +28,7 @@ def machine_ids(features: DataFrame, parts: Sequence[str] = MACHINE_PARTS) -> Da
     point; the ranking is distributed (range partitions plus offsets).
     """
     # The keyed per-sample table feeds both the ranking and the join: materialise it once.
-    keyed = machine_key(features, parts).checkpoint(eager=True)
+    keyed = materialize(machine_key(features, parts), "machine_keys")
     ids = dense_ids(keyed, "machine_key", "machine_id")
     return keyed.join(ids, "machine_key")
 

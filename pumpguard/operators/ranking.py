@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpguard.session import checkpoint_root
+from pumpguard.session import materialize
 
 _ID_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -32,9 +32,8 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], group_cols: Sequ
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * _ID_SHIFT))
     # Positions depend on the physical partitioning, so they are materialised once
-    # (reliable checkpoint in the shared folder) before being counted and joined.
-    checkpoint_root(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    # (a table in the shared folder) before being counted and joined.
+    tagged = materialize(tagged, "row_positions")
     gkeys = ["_pid", *group_cols]
     blocks = tagged.groupBy(*gkeys).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

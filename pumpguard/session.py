@@ -68,3 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/pumpguard/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as a table in the shared folder and return it read back.
+
+    Cuts lineage with a single computation (an RDD checkpoint would compute the plan a
+    second time to write it) and survives executor loss.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
