@@ -46,7 +46,8 @@ class FeatureSpec:
     vocabulary: Sequence[str] = DEVICE_CODES
     order_col: str = ORDER_COL
 
-    def aggregates(self) -> list[Column]:
+    def aggregates(self, distinct: bool = True) -> list[Column]:
+        """The profile's aggregates; ``distinct=False`` leaves out the distinct counts."""
         aggs = [F.min(self.hours_col).alias(self.hours_col),
                 F.count(self.hours_col).alias("num_samples"),
                 # Coding each row before taking the first keeps every aggregation buffer
@@ -55,6 +56,8 @@ class FeatureSpec:
                 .alias(self.device_col)]
         for s in self.sensors:
             for stat in self.stats:
+                if stat == "nuni" and not distinct:
+                    continue
                 aggs.append(SENSOR_STATS[stat](F.col(s)).alias(f"{stat}_{s}"))
         aggs += [first_value(f, self.order_col).alias(f) for f in self.flags]
         return aggs
@@ -68,11 +71,40 @@ class FeatureSpec:
 PRESET_SPEC = FeatureSpec()
 
 
+def distinct_counts(clean: DataFrame, sensors: Sequence[str], keys: Sequence[str] = ("split", KEY),
+                    prefix: str = "nuni_") -> DataFrame:
+    """Exact distinct non-missing values per sample for each sensor, one column each.
+
+    Readings are unpivoted to (sample, sensor code, value) and deduplicated with a
+    map-side partial aggregate, so the shuffle key includes the value and a sample
+    holding many rows spreads over many tasks; counting per sample then merges map-side.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("_sid"), F.col(s).cast("double").alias("_v"))
+                                for i, s in enumerate(sensors)]))
+    long = clean.select(*keys, pairs.alias("_p")).select(*keys, "_p._sid", "_p._v").where(F.col("_v").isNotNull())
+    return long.distinct().groupBy(*keys).agg(
+        *[F.count_if(F.col("_sid") == i).alias(f"{prefix}{s}") for i, s in enumerate(sensors)])
+
+
 def sample_features(clean: DataFrame, spec: FeatureSpec = PRESET_SPEC,
                     keys: Sequence[str] = ("split", KEY),
                     extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per sample with the spec's features (and any ``extra`` aggregates)."""
-    return clean.groupBy(*keys).agg(*spec.aggregates(), *extra)
+    """One row per sample with the spec's features (and any ``extra`` aggregates).
+
+    Everything but the distinct counts is one hash aggregate; the distinct counts are a
+    second, skew-safe aggregate over the unpivoted values. Both come out partitioned by
+    the sample key, so joining them needs no further shuffle.
+    """
+    keys = list(keys)
+    if "nuni" not in spec.stats:
+        return clean.groupBy(*keys).agg(*spec.aggregates(), *extra)
+    main = clean.groupBy(*keys).agg(*spec.aggregates(distinct=False), *extra)
+    nuni = distinct_counts(clean, spec.sensors, keys)
+    out = main.join(nuni, keys, "left")
+    cols = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c.startswith("nuni_") else F.col(c)
+            for c in spec.columns()]
+    extra_names = [c for c in main.columns if c not in keys and c not in spec.columns()]
+    return out.select(*keys, *cols, *extra_names)
 
 
 def distinct_labels(labels: DataFrame) -> DataFrame:
@@ -82,10 +114,13 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
 
 def attach_labels(features: DataFrame, labels: DataFrame, split_col: str = "split") -> DataFrame:
     """Labels for training rows (unlabelled ones drop out); test rows keep a null label."""
+    # One left join over the profile (computed once), then train rows without a label
+    # drop out and test rows lose any label that names them.
     lab = distinct_labels(labels)
-    train = features.where(F.col(split_col) == "train").join(lab, KEY, "inner")
-    test = features.where(F.col(split_col) == "test").withColumn("label", F.lit(None).cast("int"))
-    return train.unionByName(test)
+    train = F.col(split_col) == "train"
+    joined = features.join(lab, KEY, "left")
+    return joined.where((train & F.col("label").isNotNull()) | (F.col(split_col) == "test")) \
+        .withColumn("label", F.when(train, F.col("label")).cast("int"))
 
 
 def labelled_training_features(features: DataFrame, labels: DataFrame) -> DataFrame:
