@@ -11,6 +11,7 @@ from pumpguard.operators.features import sample_features
 from pumpguard.operators.readings import sensor_long
 from pumpguard.plans.common import CLEAN_READINGS_SQL, FEATURES_SQL, clean
 from pumpguard.presets import KEY, SENSORS
+from pumpguard.session import materialize
 
 G = ["split", KEY, "sensor"]
 
@@ -70,8 +71,11 @@ def sensor_histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extended_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sample and sensor: all ten statistics of the full feature list in one table."""
-    return profile.extended_profile(clean(spark, data_dir))
+    """Per sample and sensor: all ten statistics of the full feature list in one table.
+
+    The unpivoted readings are written once, then read by the three passes.
+    """
+    return profile.extended_profile_long(materialize(_long_all(spark, data_dir), "sensor_values"))
 
 
 def approx_sensor_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
