@@ -210,12 +210,24 @@ def kfold_any_classifier(spark: SparkSession, data_dir: str, store: str | None =
     return _train(spark, data_dir, (spec,), "onehot", {}, "logreg", store)
 
 
+PRESET_FAMILIES = (
+    (GBT_RUNS, "base", {"device_type": 7}, "gbt"),
+    (GBT_ID_RUNS, "with_id", {"device_type": 7, "machine_id": MACHINE_CATEGORIES}, "gbt"),
+    (RF_RUNS, "onehot", {}, "rf"),
+)
+
+
+def run_families(spark: SparkSession, data_dir: str, families, work: str) -> list[FamilyRun]:
+    """Train several families at once; their fold fits share the cluster as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        parts = list(pool.map(lambda f: run_family(spark, data_dir, f[0], f[1], f[2], f[3], work=work), families))
+    return [fr for part in parts for fr in part]
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per boosted preset run and fold: metrics after every round and the round kept."""
     work = new_work_dir(spark, "early_stopping_curve")
-    fams = (run_family(spark, data_dir, GBT_RUNS, "base", {"device_type": 7}, "gbt", work=work)
-            + run_family(spark, data_dir, GBT_ID_RUNS, "with_id",
-                         {"device_type": 7, "machine_id": MACHINE_CATEGORIES}, "gbt", work=work))
+    fams = run_families(spark, data_dir, PRESET_FAMILIES[:2], work)
     rows = [(fr.spec.family, fr.spec.run, res.fold, c["round"], c["train_auc"], c["valid_auc"], c["valid_f1"],
              res.best_round) for fr in fams for res in fr.folds for c in res.curve]
     return spark.createDataFrame(rows, "family string, run int, fold int, round int, train_auc double, "
@@ -232,10 +244,7 @@ def raw_to_submission(spark: SparkSession, data_dir: str, threshold: float | Non
     work = new_work_dir(spark, "raw_to_submission")
     build_feature_tables(spark, data_dir, f"{work}/features")
     store = f"{work}/scores"
-    fams = (run_family(spark, data_dir, GBT_RUNS, "base", {"device_type": 7}, "gbt", work=work)
-            + run_family(spark, data_dir, GBT_ID_RUNS, "with_id",
-                         {"device_type": 7, "machine_id": MACHINE_CATEGORIES}, "gbt", work=work)
-            + run_family(spark, data_dir, RF_RUNS, "onehot", {}, "rf", work=work))
+    fams = run_families(spark, data_dir, PRESET_FAMILIES, work)
     stored = store_runs(spark, fams, store)
     report_oof_f1(spark, data_dir, stored)
     blended = sc.test_family_scores(stored, test_samples(spark, data_dir)).select(KEY, sc.blend().alias("blend"))
