@@ -1,6 +1,6 @@
 """Per-sample feature profile, generated from a spec and computed as one aggregate.
 
-The reference workflow reduces each sample (one CSV file of readings) to work hours,
+The failure-prediction workflow reduces each sample (one CSV file of readings) to work hours,
 reading count, device code, four statistics per sensor and the first values of four
 flags. Here every feature is a ``Column`` aggregate over a ``groupBy`` on the sample key,
 so Catalyst plans a single shuffle with map-side partial aggregation; a sample holding a

@@ -1,4 +1,4 @@
-"""Per-sample sensor statistics: the reference profile's live and dormant aggregates."""
+"""Per-sample sensor statistics: the profile's aggregates and the further distribution statistics."""
 
 from __future__ import annotations
 
