@@ -1,4 +1,4 @@
-"""Training jobs: the preset boosted and forest runs, the dormant depth-limited trainer,
+"""Training jobs: the preset boosted and forest runs, the depth-limited second trainer,
 the early-stopping curves and the end-to-end job from readings to submission.
 
 Scores are stored as the score writes of a run: one val row per labelled training
@@ -195,7 +195,7 @@ def train_rf_runs(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def kfold_depthwise_gbt(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The dormant trainer: ten-fold depth-6 boosting, rate 0.01, patience 50, device as a number."""
+    """The second boosting trainer (outside the blend): ten-fold depth-6 boosting, rate 0.01, patience 50."""
     p = DEPTHWISE_GBT
     spec = RunSpec(p["family"], p["run"], p["model_seed"], p["split_seed"],
                    {"max_depth": p["max_depth"], "min_leaf_rows": p["min_leaf_rows"]})

@@ -103,7 +103,7 @@ SPLIT_SEEDS = tuple(dict.fromkeys(r.split_seed for r in PRESET_RUNS))
 
 N_FOLDS = 5
 
-# Depth-limited second boosting trainer (dormant in the preset).
+# Depth-limited second boosting trainer; its scores are not part of the preset blend.
 DEPTHWISE_GBT = {
     "family": "gbt_depthwise",
     "run": 1,
