@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from pumpguard.llm.pretokens import blocks
 
-_NONE = 1 << 30
-_RANK_BITS = 1 << 20
+_RANK_BITS = 20
+_RANK_MASK = (1 << _RANK_BITS) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,12 +49,12 @@ class _RankMap:
     def _fill(self, pairs: dict[int, int]) -> bool:
         self.slots = [-1] * (self.first + self.second)
         for pair, rank in pairs.items():
-            entry, at = pair * _RANK_BITS + rank, pair % self.first
+            entry, at = (pair << _RANK_BITS) + rank, pair % self.first
             for _ in range(500):
                 entry, self.slots[at] = self.slots[at], entry
                 if entry < 0:
                     break
-                pair = entry // _RANK_BITS
+                pair = entry >> _RANK_BITS
                 at = self.first + pair % self.second if at == pair % self.first else pair % self.first
             else:
                 return False
@@ -63,30 +63,38 @@ class _RankMap:
     def literal(self) -> Column:
         return F.split(F.lit(" ".join(map(str, self.slots))), " ").cast("array<bigint>")
 
-    def rank(self, slots: Column, left: Column, right: Column) -> Column:
-        """The rank of the joined pair, or ``_NONE``; a null side counts as no pair."""
-        pair = left.cast("bigint") * self.width + right
+    def entry(self, slots: Column, left: Column, right: Column) -> Column:
+        """``left`` with the rank that it has when joined with ``right`` in the higher bits; the highest if there is none."""
+        pair = left * self.width + right
         one, two = slots[(pair % self.first).cast("int")], slots[(pair % self.second + self.first).cast("int")]
-        low, high = pair * _RANK_BITS, (pair + 1) * _RANK_BITS
-        return (F.when((one >= low) & (one < high), one - low).when((two >= low) & (two < high), two - low)
-                .otherwise(F.lit(_NONE)).cast("int"))
+        rank = (F.when(F.shiftright(one, _RANK_BITS) == pair, one.bitwiseAND(_RANK_MASK))
+                .when(F.shiftright(two, _RANK_BITS) == pair, two.bitwiseAND(_RANK_MASK)).otherwise(F.lit(_RANK_MASK)))
+        return F.shiftleft(rank, _RANK_BITS).bitwiseOR(left)
 
 
 def _merged(piece: Column, slots: Column, ranks: _RankMap) -> Column:
-    """Merge a piece's ranks, lowest pair first and the leftmost of equals, as long as any pair can be merged."""
-    def step(now: Column, _: Column) -> Column:
-        after = F.slice(now, 2, F.greatest(F.size(now) - 1, F.lit(0)))
-        pairs = F.zip_with(now, after, lambda a, b: ranks.rank(slots, a, b))
+    """Merge a piece's ranks, lowest pair first and the leftmost of equals, as long as any pair can be merged.
+
+    Each entry holds a token and the rank of the pair that it begins, so the array's least entry is the next merge,
+    and a merge looks up only the two pairs that it changes.
+    """
+    token = lambda entry: entry.bitwiseAND(_RANK_MASK)
+    none = _RANK_MASK << _RANK_BITS
 
-        def merge(pairs: Column) -> Column:
-            low = F.array_min(pairs)
-            at = F.array_position(pairs, low).cast("int")
-            joined = F.concat(F.slice(now, 1, at - 1), F.array(low), F.slice(now, at + 2, F.size(now)))
-            return F.when(low < _NONE, joined).otherwise(now)
+    def step(now: Column, _: Column) -> Column:
+        def merge(at: Column) -> Column:
+            joined = F.shiftright(now[at - 1], _RANK_BITS)
+            new = F.array(ranks.entry(slots, joined, token(F.get(now, at + 1))))
+            rest = F.slice(now, at + 2, F.size(now))
+            before = F.array(ranks.entry(slots, token(now[at - 2]), joined))
+            return F.when(at == 1, F.concat(new, rest)).otherwise(F.concat(F.slice(now, 1, at - 2), before, new, rest))
 
-        return F.transform(F.array(pairs), merge)[0]
+        low = F.array_min(now)
+        return F.when(low >= none, now).otherwise(F.transform(F.array(F.array_position(now, low).cast("int")), merge)[0])
 
-    return F.when(F.size(piece) < 2, piece).otherwise(F.aggregate(F.sequence(F.lit(2), F.size(piece)), piece, step))
+    pairs = F.zip_with(piece, F.slice(piece, 2, F.size(piece)), lambda a, b: ranks.entry(slots, a, b))
+    return F.when(F.size(piece) < 2, piece).otherwise(
+        F.transform(F.aggregate(F.sequence(F.lit(2), F.size(piece)), pairs, step), token))
 
 
 def _to_blocks(single: np.ndarray):
@@ -132,13 +140,13 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     ranks = read_ranks(rank_file)
     pairs = _RankMap(ranks)
-    single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    single = np.array([ranks[bytes([b])] for b in range(256)])
     token = dict(zip(ranks.values(), ranks))
     tokens = F.split(F.lit(" ".join(token.get(k, b"").hex() for k in range(pairs.width))), " ")
     encoded = F.transform(F.array(pairs.literal()), lambda slots: F.transform("pieces", lambda p: _merged(p, slots, pairs)))[0]
     decoded = F.transform(F.array(tokens), lambda known: F.transform(
-        "ids", lambda ids: F.unhex(F.array_join(F.transform(ids, lambda k: known[k]), ""))))[0]
+        "ids", lambda ids: F.unhex(F.array_join(F.transform(ids, lambda k: known[k.cast("int")]), ""))))[0]
     cut = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _to_blocks(single), "doc_ids array<long>, bounds binary, numbers binary, pieces array<array<int>>")
+        _to_blocks(single), "doc_ids array<long>, bounds binary, numbers binary, pieces array<array<long>>")
     return (cut.select("doc_ids", "bounds", "numbers", encoded.alias("ids")).withColumn("decoded", decoded)
             .mapInArrow(_to_documents, "doc_id long, token_ids binary, decoded binary"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 
 from pumpguard.llm.text_arrays import _BYTE_VALUE, pieces, span_hashes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")

@@ -28,6 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_IS_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
 _FOLDED_VALUE[65:91] = _BYTE_VALUE[97:123]
@@ -71,15 +72,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.
     return mix(np.add.reduceat(weighted, starts) * powers(len(data), _INVERSE)[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII white space, A-Z folded to a-z: start bytes, hashes, and the index of each text's first word."""
-    is_word = ~_IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, signs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII white space, A-Z folded to a-z: start bytes, hashes, and the index of each text's first word.
+
+    Without ``signs``, other ASCII characters than letters and digits separate words too.
+    """
+    between = _IS_SPACE if signs else _IS_SIGN
+    is_word = ~between[data]
     begins = is_word.copy()
     begins[1:] &= ~is_word[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[heads] = is_word[heads]
     starts = np.flatnonzero(begins)
-    values = np.where(_IS_SPACE, np.uint64(0), _FOLDED_VALUE)
+    values = np.where(between, np.uint64(0), _FOLDED_VALUE)
     return starts, span_hashes(data, starts, values), np.searchsorted(starts, offsets)
 
 
