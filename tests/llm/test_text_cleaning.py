@@ -90,7 +90,7 @@ def test_automaton_prefers_the_learned_format():
 def test_toxicity_on_held_out_texts(spark):
     # Insults made up for the test.
     bad = ["zorgbrain", "flimwit", "grunkhead"]
-    rows = [(i, f"{sentence(i, 60)} {bad[i % 3] if i % 4 == 0 else 'friend'} {sentence(-i, 30)}", 0.5) for i in range(600)]
+    rows = [(i, f"{sentence(i, 60)} {bad[i % 3] if i % 4 == 0 else sentence(-i - 900, 1)} {sentence(-i, 30)}", 0.5) for i in range(600)]
     rows += [(1000, None, 0.0), (1001, "", 0.0), (1002, sentence(5, 20_000), 0.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity double")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(None, 1), (500, None)], "doc_id long, toxic int")
