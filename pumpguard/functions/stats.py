@@ -84,11 +84,16 @@ def bins_hit(bin_col: Column) -> Column:
 
 
 def safe_corr(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson correlation over complete pairs; null (never an error) when undefined."""
+    """Aggregate: Pearson correlation over complete pairs; null (never an error) when undefined.
+
+    Whether a column varies is read from its extremes: merged partial sums can leave a constant
+    column a tiny deviation.
+    """
     both = x.isNotNull() & y.isNotNull()
     xx = F.when(both, x)
     yy = F.when(both, y)
-    return F.try_divide(F.covar_pop(xx, yy), F.stddev_pop(xx) * F.stddev_pop(yy))
+    varies = (F.min(xx) < F.max(xx)) & (F.min(yy) < F.max(yy))
+    return F.when(varies, F.try_divide(F.covar_pop(xx, yy), F.stddev_pop(xx) * F.stddev_pop(yy)))
 
 
 def signed_zero_folded(x: Column) -> Column:

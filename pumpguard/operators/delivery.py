@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpguard.functions.encoding import map_category
-from pumpguard.presets import KEY, NUMERIC_READINGS
+from pumpguard.presets import GLITCH, KEY, NUMERIC_READINGS, SENSORS
 
 
 def sample_delivery(raw: DataFrame) -> DataFrame:
@@ -78,3 +78,13 @@ def label_coverage(labels: DataFrame, raw: DataFrame) -> DataFrame:
         F.count_if(is_train & ~labelled).alias("unlabelled_samples"),
         F.count_if(is_train & labelled & (F.col("label") == 1)).alias("positives"),
         F.count_if(is_train & labelled & (F.col("label") == 0)).alias("negatives"))
+
+
+def glitch_counts(clean: DataFrame, glitch: float = GLITCH) -> DataFrame:
+    """Per split and sensor: readings and samples, and how many of them hold the glitch value."""
+    per_sample = clean.groupBy("split", KEY).agg(*(
+        F.struct(F.lit(s).alias("sensor"), F.count(s).alias("n"), F.count_if(F.col(s) == glitch).alias("bad")).alias(s) for s in SENSORS))
+    long = per_sample.select("split", F.explode(F.array(*SENSORS)).alias("s")).select("split", "s.*")
+    return long.groupBy("split", "sensor").agg(
+        F.sum("n").alias("readings"), F.sum("bad").alias("glitch_readings"),
+        F.count(F.lit(1)).alias("samples"), F.count_if(F.col("bad") > 0).alias("glitch_samples"))

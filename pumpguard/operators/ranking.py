@@ -112,4 +112,5 @@ def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: st
     stats = stats.select(*g, "n", "_min", "_max", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     counted = present.join(stats.select(*g, "_lo", "_hi"), g).groupBy(*g).agg(
         *bracket_counts(v, F.col("_lo"), F.col("_hi")))
-    return pick_ranks(present, stats.join(counted, g), g, value_col, ranks)
+    checked = stats.join(counted, g, "left").fillna(0, ["_below", "_inside"])
+    return pick_ranks(present, checked, g, value_col, ranks)

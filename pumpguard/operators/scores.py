@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpguard.operators.ranking import order_statistics
-from pumpguard.presets import FAMILY_RUNS, FAMILY_WEIGHTS, KEY
+from pumpguard.presets import FAMILY_RUNS, FAMILY_WEIGHTS, KEY, N_FOLDS
 
 SCORE_KEY = ["family", "run", "split", KEY, "fold"]
 
@@ -83,13 +83,13 @@ def family_matrix(family_scores: DataFrame, families: Sequence[str] = tuple(FAMI
 
 def check_test_coverage(test_samples: DataFrame, fold_avg: DataFrame,
                         family_runs: Mapping[str, Sequence[int]] = FAMILY_RUNS) -> None:
-    """Fail unless every test sample has a fold-averaged score from every preset run."""
+    """Fail unless every test sample has a score from every fold model of every preset run."""
     n_runs = sum(len(r) for r in family_runs.values())
-    have = preset_runs_only(fold_avg, family_runs).groupBy(KEY).agg(
+    have = preset_runs_only(fold_avg, family_runs).where(F.col("folds") >= N_FOLDS).groupBy(KEY).agg(
         F.count_distinct("family", "run").alias("_runs"))
     short = test_samples.join(have, KEY, "left").where(F.coalesce(F.col("_runs"), F.lit(0)) < n_runs).count()
     if short:
-        raise IncompleteRunsError(f"{short} test samples lack a score from at least one of {n_runs} runs")
+        raise IncompleteRunsError(f"{short} test samples lack a fold's score from at least one of {n_runs} runs")
 
 
 def test_family_scores(cur: DataFrame, test_samples: DataFrame,

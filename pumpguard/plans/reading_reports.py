@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpguard.functions.encoding import map_category, one_hot
-from pumpguard.operators.delivery import label_coverage, sample_delivery, split_quality
+from pumpguard.operators.delivery import glitch_counts, label_coverage, sample_delivery, split_quality
 from pumpguard.operators.features import distinct_labels, first_value
 from pumpguard.operators.readings import clean_readings
 from pumpguard.plans.common import CLEAN_READINGS_SQL, DEVICE_CODE_SQL, LABELS_SQL, clean
-from pumpguard.presets import DEVICE_CODES, FLAGS, KEY
+from pumpguard.presets import DEVICE_CODES, FLAGS, KEY, SENSORS
 from pumpguard.sources import tables
 
 
@@ -72,6 +72,11 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_quality(raw, clean_readings(raw, keep_nan=True))
 
 
+def sensor_glitch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and sensor: readings at the glitch value and the samples that hold them, to decide on masking."""
+    return glitch_counts(clean(spark, data_dir))
+
+
 def label_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label file against training samples: repeats, orphans, unlabelled samples, balance."""
     return label_coverage(tables.labels(spark, data_dir), tables.readings(spark, data_dir))
@@ -159,3 +164,9 @@ SELECT (SELECT count(*) FROM failure_labels) AS label_rows,
        (SELECT count(*) FROM t WHERE sample_file NOT IN (SELECT sample_file FROM k)) AS unlabelled_samples,
        (SELECT count(*) FROM k JOIN t USING (sample_file) WHERE label = 1) AS positives,
        (SELECT count(*) FROM k JOIN t USING (sample_file) WHERE label = 0) AS negatives"""
+
+SENSOR_GLITCH_REPORT_SQL = "WITH" + CLEAN_READINGS_SQL + ", long AS (" + " UNION ALL ".join(
+    f"SELECT split, sample_file, '{s}' AS sensor, {s} AS value FROM clean" for s in SENSORS) + """)
+SELECT split, sensor, count(value) AS readings, count(*) FILTER (value = 65535) AS glitch_readings,
+       count(DISTINCT sample_file) AS samples, count(DISTINCT sample_file) FILTER (value = 65535) AS glitch_samples
+FROM long GROUP BY ALL"""

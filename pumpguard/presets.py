@@ -103,6 +103,9 @@ SPLIT_SEEDS = tuple(dict.fromkeys(r.split_seed for r in PRESET_RUNS))
 
 N_FOLDS = 5
 
+# The value that a failing sensor reports.
+GLITCH = 65535.0
+
 # Depth-limited second boosting trainer; its scores are not part of the preset blend.
 DEPTHWISE_GBT = {
     "family": "gbt_depthwise",

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pumpguard.functions.stats import safe_corr
 from pumpguard.operators import metrics as mt
 from pumpguard.operators import scores as sc
 from pumpguard.operators.features import sample_features
 from pumpguard.operators.profile import extended_profile
 from pumpguard.operators.ranking import global_row_number, order_statistics
+from pumpguard.plans.evaluation import fold_stability, val_labelled
 from pumpguard.sources.tables import READINGS_SCHEMA
 
 SENSOR = "engine_rpm"
@@ -144,3 +146,35 @@ def test_global_row_number_is_dense_per_group(spark):
     for grp, g in got.groupby("grp"):
         g = g.sort_values("key")
         assert g["rn"].tolist() == list(range(1, len(g) + 1))
+
+
+def test_correlation_of_constant_columns_is_null(spark):
+    rows = [(g, 0.1 * g + 0.3, float(i)) for g in range(200) for i in range(20)]
+    frame = spark.createDataFrame(rows, "g int, x double, y double").repartition(16)
+    assert frame.groupBy("g").agg(safe_corr(F.col("x"), F.col("y")).alias("c")).where("c is not null").count() == 0
+
+
+def test_order_statistics_keep_groups_without_values(spark):
+    frame = spark.createDataFrame([("a", None), ("a", None), ("b", 2.0)], "g string, v double")
+    got = {r.g: (r.n, r.mid) for r in order_statistics(frame, ["g"], "v", {"mid": F.floor((F.col("n") + 1) / 2)}, 0.5).collect()}
+    assert got == {"a": (0, None), "b": (1, 2.0)}
+
+
+def test_a_missing_fold_stops_the_average(spark):
+    runs = {"rf": (1,)}
+    rows = [("s", "test", "rf", 1, fold, 0.5) for fold in range(1, 6)]
+    columns = "sample_file string, split string, family string, run int, fold int, prob double"
+    samples = spark.createDataFrame([("s",)], "sample_file string")
+    assert sc.test_family_scores(spark.createDataFrame(rows, columns), samples, runs, ("rf",)).first().rf == 0.5
+    with pytest.raises(sc.IncompleteRunsError):
+        sc.test_family_scores(spark.createDataFrame(rows[1:], columns), samples, runs, ("rf",))
+
+
+def test_fold_stability_on_stored_scores(spark, sf_dir):
+    scored = fold_stability(spark, sf_dir).toPandas().set_index(["family", "run"])
+    val = val_labelled(spark, sf_dir).toPandas()
+    val["right"] = (val.prob > 0.46) == (val.label == 1)
+    by_fold = val.groupby(["family", "run", "fold"]).right.mean().groupby(["family", "run"])
+    for name, want in (("min_f1", by_fold.min()), ("max_f1", by_fold.max()), ("std_f1", by_fold.std())):
+        assert np.allclose(scored[name].sort_index(), want.sort_index())
+    assert (scored.folds == 5).all() and (scored.min_auc <= scored.max_auc).all()

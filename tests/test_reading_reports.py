@@ -13,6 +13,7 @@ CASES = [
     (rr.device_label_balance, rr.DEVICE_LABEL_BALANCE_SQL, ["device_type"]),
     (rr.late_reading_report, rr.LATE_READING_REPORT_SQL, ["split", "sample_file"]),
     (rr.reading_quality_report, rr.READING_QUALITY_REPORT_SQL, ["split"]),
+    (rr.sensor_glitch_report, rr.SENSOR_GLITCH_REPORT_SQL, ["split", "sensor"]),
     (rr.label_coverage_report, rr.LABEL_COVERAGE_REPORT_SQL, []),
 ]
 

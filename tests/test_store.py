@@ -5,6 +5,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pumpguard.operators import metrics as mt
+from pumpguard.operators import scores as sc
 from pumpguard.plans import evaluation as ev
 from pumpguard.sources import tables
 from pumpguard.sources.predictions import publish_scores, read_current_store, read_runs, read_store
@@ -27,7 +28,11 @@ def test_publish_is_idempotent_and_latest_wins(spark, sf_dir):
     assert cur.agg(F.min("written_at")).first()[0] > oldest
     before = [r for r in first if r["family"] == "gbt" and r["run"] == 4]
     assert sorted(cur.collect()) == sorted(before)
-    assert read_store(spark, store).count() >= cur.count()
+    assert read_store(spark, store).count() == len(first)
+    # A later write of one split replaces the run's rows of both.
+    later = old.where(F.col("split") == "test").withColumn("written_at", F.expr("timestamp'2099-01-01'")).dropDuplicates(sc.SCORE_KEY)
+    publish_scores(later, store)
+    assert {r["split"] for r in read_store(spark, store).where("family = 'gbt' and run = 4").select("split").distinct().collect()} == {"test"}
     assert read_runs(spark, store, [("rf", 1)]).count() > 0
     try:
         read_runs(spark, store, [("rf", 9)])
