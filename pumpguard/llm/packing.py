@@ -14,6 +14,8 @@ from pumpguard.llm.byte_bpe import read_ranks
 from pumpguard.llm.pretokens import blocks
 
 _ANY = r"(?s).+"
+# Larger blocks repeat fewer pieces and leave fewer rows partly empty.
+BLOCK_BYTES = 24 << 20
 
 
 class FreeSpace:
@@ -71,7 +73,7 @@ def _pack(rank_file_ranks: dict[bytes, int], length: int, pad_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("pieces", pat_str=_ANY, mergeable_ranks=rank_file_ranks, special_tokens={})
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
                 coded = [coder.encode_ordinary(p.decode()) for p in block.distinct]
                 sizes = np.array([len(c) for c in coded], np.int64)
                 ids = [np.array(c, "<u4").tobytes() for c in coded]
