@@ -4,16 +4,18 @@ MLlib scores a boosted model with all its trees. Early stopping needs the score
 every round, so each row's leaf in every tree is taken from the model's ``leafCol``
 output, and the leaf values are read once from the model description (leaves in
 pre-order, the order ``leafCol`` numbers them). Margins after each round are then
-running sums over a row's trees, computed by Spark; the leaf-value table is bounded by
-the model size, so it is broadcast.
+running sums over a row's trees, taken within the row: nothing is joined or shuffled, and
+what goes to the tasks is as large as the model.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TREE = re.compile(r"^\s*Tree (\d+) \(weight ([^)]+)\):\s*$")
@@ -34,41 +36,33 @@ def leaf_values(model) -> list[tuple[int, float, list[float]]]:
     return trees
 
 
-def leaf_table(spark: SparkSession, model) -> DataFrame:
-    """(tree, leaf, value): weighted leaf contributions, one row per leaf of the model."""
-    rows = [(t, i, w * v) for t, w, vals in leaf_values(model) for i, v in enumerate(vals)]
-    return spark.createDataFrame(rows, "tree int, leaf int, value double")
+def margins(model, df: DataFrame, key: str, features_col: str = "features", upto: int | None = None) -> DataFrame:
+    """(key, margins): per row, the boosted margin after each round 1..``upto`` (all by default) as one array."""
+    values = [weight * np.array(leaves) for _, weight, leaves in leaf_values(model)][:upto]
+    first = np.cumsum([0, *map(len, values)])[:-1]
+    flat = np.concatenate(values)
 
+    @F.pandas_udf("array<double>")
+    def running(leaves: pd.Series) -> pd.Series:
+        at = np.stack(leaves.to_numpy())[:, :len(first)].astype(np.int64) + first
+        return pd.Series(list(flat[at].cumsum(axis=1)))
 
-def tree_leaves(model, df: DataFrame, key: str, features_col: str = "features") -> DataFrame:
-    """(key, tree, leaf) for every row and tree."""
     m = model.copy()
     m.setLeafCol("_leaves")
-    if hasattr(m, "setFeaturesCol"):
-        m.setFeaturesCol(features_col)
-    scored = m.transform(df.select(key, features_col))
-    return scored.select(key, F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf")) \
-        .select(key, F.col("tree").cast("int"), F.col("leaf").cast("int"))
+    m.setFeaturesCol(features_col)
+    return m.transform(df.select(key, features_col)).select(key, running(vector_to_array("_leaves")).alias("margins"))
 
 
 def staged_margins(model, df: DataFrame, key: str, features_col: str = "features",
                    upto: int | None = None) -> DataFrame:
     """(key, round, margin): the boosted margin after each round 1..``upto`` (all by default)."""
-    spark = df.sparkSession
-    leaves = tree_leaves(model, df, key, features_col)
-    if upto is not None:
-        leaves = leaves.where(F.col("tree") < upto)
-    contrib = leaves.join(F.broadcast(leaf_table(spark, model)), ["tree", "leaf"])
-    running = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    return contrib.select(key, (F.col("tree") + 1).alias("round"), F.sum("value").over(running).alias("margin"))
+    return margins(model, df, key, features_col, upto).select(key, F.posexplode("margins").alias("round", "margin")) \
+        .withColumn("round", F.col("round") + 1)
 
 
 def margin_at(model, df: DataFrame, key: str, rounds: int, features_col: str = "features") -> DataFrame:
     """(key, margin) using trees 1..``rounds``."""
-    spark = df.sparkSession
-    leaves = tree_leaves(model, df, key, features_col).where(F.col("tree") < rounds)
-    contrib = leaves.join(F.broadcast(leaf_table(spark, model)), ["tree", "leaf"])
-    return contrib.groupBy(key).agg(F.sum("value").alias("margin"))
+    return margins(model, df, key, features_col, rounds).select(key, F.element_at("margins", -1).alias("margin"))
 
 
 def logistic_prob(margin):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpguard.functions.encoding import composite_key, double_text, int_text, one_hot
@@ -55,6 +57,32 @@ def stratified_folds(samples: DataFrame, seeds: Sequence[int], n_folds: int = N_
     return ranked.select("split_seed", key, label, ((F.col("_r") - 1) % n_folds + 1).cast("int").alias("fold"))
 
 
+def category_counts(train: DataFrame, category: str, n_folds: int, fold: str = "fold", label: str = "label") -> DataFrame:
+    """Per category: ``rows_by_fold`` and ``positives_by_fold``, arrays over the folds 1..``n_folds``."""
+    folds = [F.col(fold) == k for k in range(1, n_folds + 1)]
+    return train.groupBy(category).agg(
+        F.array(*(F.count_if(f) for f in folds)).alias("rows_by_fold"),
+        F.array(*(F.count_if(f & (F.col(label) == 1)) for f in folds)).alias("positives_by_fold"))
+
+
+def category_rate(held_out: int, own_fold: Column, totals: Sequence[tuple[int, int]], prior_rows: float = 10.0) -> Column:
+    """A category's share of positives, for the model that does not train on fold ``held_out``.
+
+    Works on the columns of ``category_counts``. Each row leaves out its own fold too, so no row's label
+    reaches its own value; ``own_fold`` is null for rows without a label. ``totals`` has the rows and positives
+    of each fold. The share is drawn towards the overall one as if ``prior_rows`` more rows had that; a category
+    not seen in training gets the overall share.
+    """
+    def seen(count) -> Column:
+        kept = [F.when(own_fold.eqNullSafe(F.lit(k)), F.lit(0)).otherwise(count(k))
+                for k in range(1, len(totals) + 1) if k != held_out]
+        return reduce(add, kept)
+
+    of = lambda name: seen(lambda k: F.coalesce(F.get(name, F.lit(k - 1)), F.lit(0)))
+    overall = seen(lambda k: F.lit(totals[k - 1][1])) / F.greatest(seen(lambda k: F.lit(totals[k - 1][0])), F.lit(1))
+    return (of("positives_by_fold") + prior_rows * overall) / (of("rows_by_fold") + F.lit(prior_rows))
+
+
 def feature_sets() -> dict[str, list[str]]:
     """Column order of the four preset feature sets."""
     per_sensor = [f"{st}_{s}" for s in SENSORS for st in ("min", "max", "nuni", "mean")]

@@ -8,74 +8,53 @@ sample (fold = the fold model that scored it) and one test row per test sample a
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpguard.models.kfold import (BoostSettings, FoldResult, assemble, fit_boosted_fold, fit_fold,
                                     random_forest)
 from pumpguard.operators import metrics as mt
-from pumpguard.operators.encoding import feature_sets, stratified_folds
+from pumpguard.operators.encoding import (category_counts, category_rate, feature_sets, machine_ids, stratified_folds,
+                                          with_indicators)
+from pumpguard.plans.encodings import modelling_rows
 from pumpguard.presets import (DEPTHWISE_GBT, GBT_COMMON, GBT_ID_RUNS, GBT_RUNS, KEY, N_FOLDS, REPORT_THRESHOLD,
                                RF_RUNS, SUBMISSION_THRESHOLD, RunSpec)
-from pumpguard.session import new_work_dir
+from pumpguard.session import materialize, new_work_dir
 from pumpguard.sources.predictions import publish_scores, read_current_store
-from pumpguard.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
 SCORE_COLUMNS = ["sample_file", "split", "family", "run", "prob"]
-MACHINE_CATEGORIES = 254
-
-
-def cap_categories(rows: DataFrame, col: str, keep: int) -> DataFrame:
-    """Keep the ``keep`` most frequent values of an id as codes 0..keep-1; the rest share ``keep``.
-
-    Frequencies use no labels. The top list comes from a distributed top-k and is
-    bounded by ``keep``, so it is broadcast.
-    """
-    top = (rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-           .orderBy(F.desc("_n"), F.asc(col)).limit(keep))
-    spark = rows.sparkSession
-    codes = spark.createDataFrame([(r[col], i) for i, r in enumerate(top.collect())], f"{col} long, _code int")
-    return rows.join(F.broadcast(codes), col, "left") \
-        .withColumn(col, F.coalesce(F.col("_code"), F.lit(keep)).cast("long")).drop("_code")
+MACHINE = "machine_id"
 
 
 def _partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
     return max(1, n_rows // rows_per_partition + 1)
 
 
-def training_table(spark: SparkSession, data_dir: str, feature_set: str, categorical: dict[str, int],
-                   work: str) -> DataFrame:
+def stored_rows(feature_table: DataFrame) -> DataFrame:
+    """The feature table with machine ids and device indicators, written once for all families."""
+    return materialize(with_indicators(machine_ids(feature_table)), "encoded_rows")
+
+
+def training_table(rows: DataFrame, feature_set: str, categorical: dict[str, int]) -> DataFrame:
     """(sample_file, split, label, features) for labelled training and all test samples.
 
-    Written to the work folder and read back, so every fit reads a short lineage; sized
-    to a partition per couple of hundred thousand samples.
+    The machine id stays a column of its own: its value as a feature differs between the fold models.
+    Written and read back, so every fit reads a short lineage; sized to a partition per couple of
+    hundred thousand samples.
     """
-    from pumpguard.plans.encodings import encoded_rows
-
-    rows = encoded_rows(spark, data_dir)
-    categorical = dict(categorical)
-    if "machine_id" in categorical:
-        # MLlib bins at most one value per training row, so a fold's training rows bound
-        # the id arity as well as maxBins does.
-        labelled = rows.where(F.col("split") == "train").count()
-        smallest_fold_train = labelled - -(-labelled // N_FOLDS) - 2
-        keep = max(1, min(categorical["machine_id"], smallest_fold_train - 1))
-        rows = cap_categories(rows, "machine_id", keep)
-        categorical["machine_id"] = keep
-    table = assemble(rows.select(KEY, "split", "label", *feature_sets()[feature_set]),
-                     feature_sets()[feature_set], categorical)
-    path = f"{work}/design_{feature_set}"
-    write_table(table, path)
-    stored = spark.read.parquet(path)
-    n = stored.count()
-    return stored.repartition(_partitions(n)).cache()
+    cols = feature_sets()[feature_set]
+    plain = [c for c in cols if c != MACHINE]
+    table = assemble(rows.select(KEY, "split", "label", *cols), plain, categorical)
+    return materialize(table.repartition(_partitions(rows.count())), f"design_{feature_set}")
 
 
 @dataclass
@@ -92,21 +71,44 @@ def _fold_frame(train_all: DataFrame, seed: int, n_folds: int) -> DataFrame:
     return train_all.join(folds, KEY).withColumn("label", F.col("label").cast("double").alias("label", metadata=meta))
 
 
-def run_family(spark: SparkSession, data_dir: str, runs: tuple[RunSpec, ...], feature_set: str,
-               categorical: dict[str, int], kind: str, n_folds: int = N_FOLDS, parallelism: int = 8,
-               work: str | None = None, boost: dict | None = None) -> list[FamilyRun]:
+def _fold_tables(train: DataFrame, test: DataFrame, n_folds: int) -> Callable[[int], tuple[DataFrame, DataFrame]]:
+    """From a fold to the training and test rows of its model.
+
+    A machine id becomes the failure rate of that machine's other training samples, as the fold's model may know it.
+    There are about as many machines as samples, so ids can't be split as plain categories.
+    """
+    n_parts = _partitions(train.count())
+    if MACHINE not in train.columns:
+        stored = materialize(train.repartition(n_parts), "folds")
+        return lambda _fold: (stored, test)
+    by_fold = {r["fold"]: (r["rows"], r["positives"]) for r in train.groupBy("fold").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("positives")).collect()}
+    totals = [by_fold.get(k, (0, 0)) for k in range(1, n_folds + 1)]
+    counts = materialize(category_counts(train, MACHINE, n_folds), "machine_counts")
+    train = materialize(train.join(counts, MACHINE, "left").repartition(n_parts), "folds")
+    test = materialize(test.join(counts, MACHINE, "left").repartition(_partitions(test.count())), "fold_tests")
+
+    def tables(fold: int) -> tuple[DataFrame, DataFrame]:
+        def encode(rows: DataFrame, own_fold: Column) -> DataFrame:
+            rated = rows.withColumn("machine_rate", category_rate(fold, own_fold, totals))
+            joined = VectorAssembler(inputCols=["features", "machine_rate"], outputCol="all_features").transform(rated)
+            return joined.drop("features", "machine_rate", "rows_by_fold", "positives_by_fold") \
+                .withColumnRenamed("all_features", "features")
+        return encode(train, F.col("fold")), encode(test, F.lit(None).cast("int"))
+    return tables
+
+
+def run_family(rows: DataFrame, runs: tuple[RunSpec, ...], feature_set: str, categorical: dict[str, int], kind: str,
+               n_folds: int = N_FOLDS, parallelism: int = 8, boost: dict | None = None) -> list[FamilyRun]:
     """Fit every (run, fold) of a family concurrently; return the fold results per run."""
-    work = work or new_work_dir(spark, f"train_{runs[0].family}")
-    table = training_table(spark, data_dir, feature_set, categorical, work)
+    table = training_table(rows, feature_set, categorical)
     train_all = table.where(F.col("split") == "train")
-    test = table.where(F.col("split") == "test").select(KEY, "features")
-    frames = {}
-    for spec in runs:
-        frames[spec.run] = _fold_frame(train_all, spec.split_seed, n_folds).cache()
+    test = table.where(F.col("split") == "test").drop("split", "label")
+    frames = {spec.run: _fold_tables(_fold_frame(train_all, spec.split_seed, n_folds), test, n_folds) for spec in runs}
 
     def fit(job):
         spec, fold = job
-        tr = frames[spec.run]
+        tr, test = frames[spec.run](fold)
         if kind == "gbt":
             params = dict(GBT_COMMON)
             params.update(boost or {})
@@ -172,7 +174,7 @@ def report_oof_f1(spark: SparkSession, data_dir: str, stored: DataFrame) -> list
 
 def _train(spark, data_dir, runs, feature_set, categorical, kind, store=None, **kw) -> DataFrame:
     work = new_work_dir(spark, f"train_{runs[0].family}")
-    fam = run_family(spark, data_dir, runs, feature_set, categorical, kind, work=work, **kw)
+    fam = run_family(stored_rows(modelling_rows(spark, data_dir)), runs, feature_set, categorical, kind, **kw)
     stored = store_runs(spark, fam, store or f"{work}/scores")
     report_oof_f1(spark, data_dir, stored)
     return run_outputs(stored)
@@ -184,9 +186,8 @@ def train_gbt_runs(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def train_gbt_id_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Six five-fold boosted runs with the synthetic machine id (both ids categorical)."""
-    return _train(spark, data_dir, GBT_ID_RUNS, "with_id", {"device_type": 7, "machine_id": MACHINE_CATEGORIES},
-                  "gbt", store)
+    """Six five-fold boosted runs with the synthetic machine id, as its failure rate in training."""
+    return _train(spark, data_dir, GBT_ID_RUNS, "with_id", {"device_type": 7}, "gbt", store)
 
 
 def train_rf_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -212,22 +213,22 @@ def kfold_any_classifier(spark: SparkSession, data_dir: str, store: str | None =
 
 PRESET_FAMILIES = (
     (GBT_RUNS, "base", {"device_type": 7}, "gbt"),
-    (GBT_ID_RUNS, "with_id", {"device_type": 7, "machine_id": MACHINE_CATEGORIES}, "gbt"),
+    (GBT_ID_RUNS, "with_id", {"device_type": 7}, "gbt"),
     (RF_RUNS, "onehot", {}, "rf"),
 )
 
 
-def run_families(spark: SparkSession, data_dir: str, families, work: str) -> list[FamilyRun]:
+def run_families(feature_table: DataFrame, families) -> list[FamilyRun]:
     """Train several families at once; their fold fits share the cluster as concurrent jobs."""
+    rows = stored_rows(feature_table)
     with ThreadPoolExecutor(max_workers=len(families)) as pool:
-        parts = list(pool.map(lambda f: run_family(spark, data_dir, f[0], f[1], f[2], f[3], work=work), families))
+        parts = list(pool.map(lambda f: run_family(rows, *f), families))
     return [fr for part in parts for fr in part]
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per boosted preset run and fold: metrics after every round and the round kept."""
-    work = new_work_dir(spark, "early_stopping_curve")
-    fams = run_families(spark, data_dir, PRESET_FAMILIES[:2], work)
+    fams = run_families(modelling_rows(spark, data_dir), PRESET_FAMILIES[:2])
     rows = [(fr.spec.family, fr.spec.run, res.fold, c["round"], c["train_auc"], c["valid_auc"], c["valid_f1"],
              res.best_round) for fr in fams for res in fr.folds for c in res.curve]
     return spark.createDataFrame(rows, "family string, run int, fold int, round int, train_auc double, "
@@ -242,9 +243,9 @@ def raw_to_submission(spark: SparkSession, data_dir: str, threshold: float | Non
     from pumpguard.plans.features import build_feature_tables
 
     work = new_work_dir(spark, "raw_to_submission")
-    build_feature_tables(spark, data_dir, f"{work}/features")
+    table = build_feature_tables(spark, data_dir, f"{work}/features")
     store = f"{work}/scores"
-    fams = run_families(spark, data_dir, PRESET_FAMILIES, work)
+    fams = run_families(table, PRESET_FAMILIES)
     stored = store_runs(spark, fams, store)
     report_oof_f1(spark, data_dir, stored)
     blended = sc.test_family_scores(stored, test_samples(spark, data_dir)).select(KEY, sc.blend().alias("blend"))

@@ -1,7 +1,6 @@
 """Constants of the piston-failure preset: device dictionary, sensors, runs and blend.
 
-These values define the competition workflow the library reproduces; every operator
-takes them as parameters, so other fleets can pass their own.
+Every operator takes these values as parameters, so other fleets can pass their own.
 """
 
 from __future__ import annotations

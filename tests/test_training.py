@@ -6,9 +6,9 @@ from pumpguard.models.early_stopping import stopping_round
 from pumpguard.models.kfold import BoostSettings, assemble, fit_boosted_fold, positive_prob
 from pumpguard.models.trees import logistic_prob, margin_at
 from pumpguard.operators import metrics as mt
-from pumpguard.operators.encoding import feature_sets
+from pumpguard.operators.encoding import category_counts, category_rate, feature_sets
 from pumpguard.plans import training as tr
-from pumpguard.plans.encodings import encoded_rows
+from pumpguard.plans.encodings import encoded_rows, modelling_rows
 from pumpguard.presets import RunSpec
 
 
@@ -66,8 +66,8 @@ def test_kfold_classifier_scores_every_row_once(spark, sf_dir):
 
 def test_forest_family_on_tiny_data(spark, tiny_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    fam = tr.run_family(spark, tiny_dir, (RunSpec("rf", 1, 8888, 8888, {"num_trees": 20}),), "onehot", {}, "rf",
-                        work=work)
+    rows = tr.stored_rows(modelling_rows(spark, tiny_dir))
+    fam = tr.run_family(rows, (RunSpec("rf", 1, 8888, 8888, {"num_trees": 20}),), "onehot", {}, "rf")
     stored = tr.store_runs(spark, fam, f"{work}/scores")
     counts = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
     from pumpguard.plans.encodings import labelled_samples
@@ -76,3 +76,39 @@ def test_forest_family_on_tiny_data(spark, tiny_dir):
     assert counts["test"] == 5 * test_samples(spark, tiny_dir).count()
     out = tr.run_outputs(stored)
     assert out.where((F.col("prob") < 0) | (F.col("prob") > 1)).count() == 0
+
+
+def _rates(spark, samples, held_out, n_folds=5):
+    train = spark.createDataFrame(samples, "sample_file string, machine_id long, fold int, label int")
+    totals = [(sum(s[2] == k for s in samples), sum(s[2] == k and s[3] for s in samples)) for k in range(1, n_folds + 1)]
+    counts = category_counts(train, "machine_id", n_folds)
+    rated = train.join(counts, "machine_id").select("sample_file", category_rate(held_out, F.col("fold"), totals).alias("rate"))
+    return {r["sample_file"]: r["rate"] for r in rated.collect()}
+
+
+def test_machine_rates_keep_every_machine_apart_and_hide_labels(spark):
+    # Made-up samples: 1,200 machines with one sample in each of five folds; every third machine fails.
+    samples = [(f"{m}-{k}", m, k, int(m % 3 == 0)) for m in range(1200) for k in range(1, 6)]
+    rates = _rates(spark, samples, 2)
+    overall = 1 / 3
+    for m in (0, 1, 2, 3, 1199):
+        assert abs(rates[f"{m}-1"] - ((3 if m % 3 == 0 else 0) + 10 * overall) / 13) < 1e-9
+        assert abs(rates[f"{m}-2"] - ((4 if m % 3 == 0 else 0) + 10 * overall) / 14) < 1e-9
+    flipped = [(s, m, k, 1 - y if k == 2 else y) for s, m, k, y in samples]
+    assert _rates(spark, flipped, 2) == rates
+    own = [(s, m, k, 1 - y if s == "7-1" else y) for s, m, k, y in samples]
+    assert _rates(spark, own, 2)["7-1"] == rates["7-1"]
+
+
+def test_boosted_family_with_machine_ids_scores_every_sample(spark, tiny_dir):
+    rows = tr.stored_rows(modelling_rows(spark, tiny_dir))
+    fam = tr.run_family(rows, (RunSpec("gbt_id", 1, 1997, 8888, {"max_depth": 2, "min_leaf_rows": 2}),), "with_id",
+                        {"device_type": 7}, "gbt", boost={"max_rounds": 3})
+    scores = tr.score_writes(fam).groupBy("split").agg(F.count("*").alias("n"), F.count_distinct("sample_file").alias("samples"),
+                                                       F.min("prob").alias("low"), F.max("prob").alias("high")).collect()
+    by_split = {r["split"]: r for r in scores}
+    n = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    assert by_split["val"]["n"] == by_split["val"]["samples"] == n["train"]
+    assert by_split["test"]["n"] == 5 * n["test"] and by_split["test"]["samples"] == n["test"]
+    assert all(0 <= r["low"] <= r["high"] <= 1 for r in scores)
+    assert fam[0].folds[0].model.numFeatures == 34
