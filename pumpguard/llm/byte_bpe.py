@@ -1,24 +1,27 @@
-"""Byte-level BPE encoding and decoding of whole texts, merged by Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding of whole texts.
 
-Texts are cut into blocks; of each block only the distinct pieces are encoded. A piece starts as the ranks of
-its single bytes, and a fold merges the adjacent pair of lowest rank, again and again, until no pair
-is in the rank map, which is a literal of the plan. Nothing is shuffled.
+Texts are cut into blocks; of each block only the distinct pieces are encoded. A piece starts as the tokens of its
+single bytes, and the adjacent pair of lowest rank is merged, again and again, until no pair has a rank. All
+pieces of a block take a step together. The rank map goes to the tasks with the plan, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpguard.llm.pretokens import blocks
 
-_RANK_BITS = 20
-_RANK_MASK = (1 << _RANK_BITS) - 1
+# Pieces of more bytes are merged one by one: common steps would take a time that grows with their squared length.
+LONG_PIECE = 256
+_NO_RANK = 1 << 30
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,108 +30,121 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _prime_from(n: int) -> int:
-    while any(n % k == 0 for k in range(2, int(n ** 0.5) + 1)):
-        n += 1
-    return n
-
-
-class _RankMap:
-    """From a pair of ranks to the rank of the joined token, as one array in which a pair has two possible places."""
+class RankMap:
+    """From a pair of tokens to the token that they merge into, whose number is also the pair's rank."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.width = max(ranks.values()) + 1
-        pairs = {ranks[t[:k]] * self.width + ranks[t[k:]]: rank for t, rank in ranks.items()
-                 for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
-        self.first = _prime_from(int(1.3 * len(pairs)) + 11)
-        self.second = _prime_from(self.first + 1)
-        while not self._fill(pairs):
-            self.first = _prime_from(self.first * 5 // 4)
-            self.second = _prime_from(self.first + 1)
-
-    def _fill(self, pairs: dict[int, int]) -> bool:
-        self.slots = [-1] * (self.first + self.second)
-        for pair, rank in pairs.items():
-            entry, at = (pair << _RANK_BITS) + rank, pair % self.first
-            for _ in range(500):
-                entry, self.slots[at] = self.slots[at], entry
-                if entry < 0:
-                    break
-                pair = entry >> _RANK_BITS
-                at = self.first + pair % self.second if at == pair % self.first else pair % self.first
-            else:
-                return False
-        return True
-
-    def literal(self) -> Column:
-        return F.split(F.lit(" ".join(map(str, self.slots))), " ").cast("array<bigint>")
-
-    def entry(self, slots: Column, left: Column, right: Column) -> Column:
-        """``left`` with the rank that it has when joined with ``right`` in the higher bits; the highest if there is none."""
-        pair = left * self.width + right
-        one, two = slots[(pair % self.first).cast("int")], slots[(pair % self.second + self.first).cast("int")]
-        rank = (F.when(F.shiftright(one, _RANK_BITS) == pair, one.bitwiseAND(_RANK_MASK))
-                .when(F.shiftright(two, _RANK_BITS) == pair, two.bitwiseAND(_RANK_MASK)).otherwise(F.lit(_RANK_MASK)))
-        return F.shiftleft(rank, _RANK_BITS).bitwiseOR(left)
-
-
-def _merged(piece: Column, slots: Column, ranks: _RankMap) -> Column:
-    """Merge a piece's ranks, lowest pair first and the leftmost of equals, as long as any pair can be merged.
-
-    Each entry holds a token and the rank of the pair that it begins, so the array's least entry is the next merge,
-    and a merge looks up only the two pairs that it changes.
-    """
-    token = lambda entry: entry.bitwiseAND(_RANK_MASK)
-    none = _RANK_MASK << _RANK_BITS
+        merged = {ranks[t[:k]] * self.width + ranks[t[k:]]: rank for t, rank in ranks.items()
+                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
+        self.pairs = np.array([-1, *sorted(merged)])
+        self.ranks = np.array([_NO_RANK, *(merged[p] for p in sorted(merged))])
+        self.single = np.array([ranks[bytes([b])] for b in range(256)])
 
-    def step(now: Column, _: Column) -> Column:
-        def merge(at: Column) -> Column:
-            joined = F.shiftright(now[at - 1], _RANK_BITS)
-            new = F.array(ranks.entry(slots, joined, token(F.get(now, at + 1))))
-            rest = F.slice(now, at + 2, F.size(now))
-            before = F.array(ranks.entry(slots, token(now[at - 2]), joined))
-            return F.when(at == 1, F.concat(new, rest)).otherwise(F.concat(F.slice(now, 1, at - 2), before, new, rest))
-
-        low = F.array_min(now)
-        return F.when(low >= none, now).otherwise(F.transform(F.array(F.array_position(now, low).cast("int")), merge)[0])
-
-    pairs = F.zip_with(piece, F.slice(piece, 2, F.size(piece)), lambda a, b: ranks.entry(slots, a, b))
-    return F.when(F.size(piece) < 2, piece).otherwise(
-        F.transform(F.aggregate(F.sequence(F.lit(2), F.size(piece)), pairs, step), token))
-
-
-def _to_blocks(single: np.ndarray):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * self.width + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], _NO_RANK)
+
+    @cached_property
+    def _byte_pairs(self) -> np.ndarray:
+        return self.rank(np.repeat(self.single, 256), np.tile(self.single, 256))
+
+    @cached_property
+    def _by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, and where each word's begin and end among them. No word may be empty."""
+        raw = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        tokens, alive = self.single[raw], np.ones(len(raw), bool)
+        for i in np.flatnonzero(sizes > LONG_PIECE):
+            own = slice(starts[i], starts[i] + sizes[i])
+            tokens[own] = self._merge_long(tokens[own].tolist())
+            alive[own] = tokens[own] >= 0
+        self._merge_together(raw, tokens, alive, sizes)
+        return tokens[alive], np.concatenate([[0], np.cumsum(alive)[starts + sizes - 1]]) if words else np.zeros(1, np.int64)
+
+    def _merge_together(self, raw: np.ndarray, tokens: np.ndarray, alive: np.ndarray, sizes: np.ndarray) -> None:
+        """Merge the first pair of lowest rank in every short word, until no word has one."""
+        place = np.flatnonzero(np.repeat(sizes <= LONG_PIECE, sizes))
+        sizes = sizes[sizes <= LONG_PIECE]
+        starts = np.cumsum(sizes) - sizes
+        now, code = tokens[place], raw[place].astype(np.int64)
+        rank = np.full(len(now), _NO_RANK)
+        rank[:-1] = self._byte_pairs[code[:-1] * 256 + code[1:]]
+        rank[starts + sizes - 1] = _NO_RANK
+        while len(now):
+            lowest = np.minimum.reduceat((rank << 32) | np.arange(len(rank)), starts)
+            going = lowest >> 32 < _NO_RANK
+            at = lowest[going] & 0xFFFFFFFF
+            now[at] = rank[at]
+            tokens[place[at]] = now[at]
+            alive[place[at + 1]] = False
+            keep = np.repeat(going, sizes)
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            now, rank, place = now[keep], rank[keep], place[keep]
+            sizes = sizes[going] - 1
+            starts = np.cumsum(sizes) - sizes
+            rank[at] = _NO_RANK
+            for left in (at[at + 1 < starts + sizes], at[at > starts] - 1):
+                rank[left] = self.rank(now[left], now[left + 1])
+
+    def _merge_long(self, tokens: list[int]) -> list[int]:
+        """The same for a single word, whose pairs wait in a heap; -1 stands where a token was merged into an earlier one."""
+        n, ranks = len(tokens), self._by_pair
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def pair(left: int, right: int) -> tuple[int, int, int, int]:
+            a, b = tokens[left], tokens[right]
+            return ranks.get(a * self.width + b, _NO_RANK), left, a, b
+
+        waiting = [p for p in map(pair, range(n - 1), range(1, n)) if p[0] < _NO_RANK]
+        heapify(waiting)
+        while waiting:
+            rank, at, a, b = heappop(waiting)
+            second = after[at]
+            if tokens[at] != a or second == n or tokens[second] != b:
+                continue
+            tokens[at], tokens[second] = rank, -1
+            after[at] = after[second]
+            if after[at] < n:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < n and (found := pair(left, right))[0] < _NO_RANK:
+                    heappush(waiting, found)
+        return tokens
+
+
+def _binary(bounds: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), data])
+
+
+def _concatenated(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The values from each bound to the next, joined into one."""
+    if len(values) == 0:
+        return pa.array([b""] * (len(bounds) - 1), pa.binary())
+    _, where, data = values.buffers()
+    return _binary(np.frombuffer(where, np.int32)[bounds], data or pa.py_buffer(b""))
+
+
+def _encode(ranks: RankMap, known: list[bytes]):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = pa.array(known, pa.binary())
         for batch in batches:
             for block in blocks(batch.column("text")):
-                raw = np.frombuffer(b"".join(block.distinct), np.uint8)
-                ends = np.concatenate([[0], np.cumsum([len(w) for w in block.distinct])]).astype(np.int32)
-                words = pa.ListArray.from_arrays(pa.array(ends), pa.array(single[raw]))
-                ids = batch.column("doc_id").slice(block.first, len(block.bounds) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids.to_pylist()], pa.list_(pa.int64())), pa.array([block.bounds.astype(np.int64).tobytes()]),
-                     pa.array([block.numbers.tobytes()]), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
-                    names=["doc_ids", "bounds", "numbers", "pieces"])
-    return cut
-
-
-def _to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            bounds = np.frombuffer(batch.column("bounds")[i].as_py(), np.int64)
-            numbers = np.frombuffer(batch.column("numbers")[i].as_py(), np.int32)
-            lists = batch.column("ids")[i].values
-            flat = lists.flatten().to_numpy().astype("<u4").tobytes()
-            ends = (4 * np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])).tolist()
-            ids = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
-            decoded = batch.column("decoded")[i].values.to_pylist()
-            docs = batch.column("doc_ids")[i].values
-            for low in range(0, len(docs), 500):
-                part = [numbers[a:b].tolist() for a, b in zip(bounds[low:low + 500], bounds[low + 1:low + 501])]
+                ids, bounds = ranks.encode(block.distinct)
+                coded = _binary(4 * bounds, pa.py_buffer(ids.astype("<u4")))
+                decoded = _concatenated(token.take(pa.array(ids)), bounds)
+                numbers = pa.array(block.numbers)
                 yield pa.RecordBatch.from_arrays(
-                    [docs.slice(low, 500), pa.array([b"".join(map(ids.__getitem__, p)) for p in part], pa.binary()),
-                     pa.array([b"".join(map(decoded.__getitem__, p)) for p in part], pa.binary())],
+                    [batch.column("doc_id").slice(block.first, len(block.bounds) - 1),
+                     _concatenated(coded.take(numbers), block.bounds), _concatenated(decoded.take(numbers), block.bounds)],
                     names=["doc_id", "token_ids", "decoded"])
+    return encode
 
 
 def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -139,14 +155,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
     ``doc_id`` included. Other columns are ignored.
     """
     ranks = read_ranks(rank_file)
-    pairs = _RankMap(ranks)
-    single = np.array([ranks[bytes([b])] for b in range(256)])
     token = dict(zip(ranks.values(), ranks))
-    tokens = F.split(F.lit(" ".join(token.get(k, b"").hex() for k in range(pairs.width))), " ")
-    encoded = F.transform(F.array(pairs.literal()), lambda slots: F.transform("pieces", lambda p: _merged(p, slots, pairs)))[0]
-    decoded = F.transform(F.array(tokens), lambda known: F.transform(
-        "ids", lambda ids: F.unhex(F.array_join(F.transform(ids, lambda k: known[k.cast("int")]), ""))))[0]
-    cut = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _to_blocks(single), "doc_ids array<long>, bounds binary, numbers binary, pieces array<array<long>>")
-    return (cut.select("doc_ids", "bounds", "numbers", encoded.alias("ids")).withColumn("decoded", decoded)
-            .mapInArrow(_to_documents, "doc_id long, token_ids binary, decoded binary"))
+    known = [token.get(k, b"") for k in range(max(token) + 1)]
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _encode(RankMap(ranks), known), "doc_id long, token_ids binary, decoded binary")
