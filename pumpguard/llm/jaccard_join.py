@@ -28,6 +28,8 @@ from pumpguard.llm.text_arrays import mix, pieces, shingle_sets
 from pumpguard.llm.work_tables import WorkTables
 
 COMMON_SHINGLES = 50_000
+# Parts that a task holds before it passes them on; it bounds memory and doesn't change the result.
+PARTS_AT_ONCE = 250_000
 PIVOTS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FEATURES = "part long, doc_id long, other long, n_shingles long, digest_a long, digest_b long"
@@ -99,36 +101,42 @@ def _count_common(n: int):
     return count
 
 
+def _described(ids: np.ndarray, texts: list[tuple], parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of three kinds: parts with their first text, links between texts that share a part here, and the texts."""
+    code, owner = (np.concatenate(x) for x in zip(*parts))
+    owner = ids[owner]
+    order = np.lexsort((owner, code))
+    code, owner = code[order], owner[order]
+    head = np.r_[True, code[1:] != code[:-1]] if len(code) else np.zeros(0, bool)
+    first = owner[head][np.cumsum(head) - 1] if len(code) else owner
+    near = np.unique(np.stack([owner[~head], first[~head]]), axis=1)
+    doc, size, a, b = (np.concatenate(x) for x in zip(*texts))
+    names = ["part", "doc_id", "other", "n_shingles", "digest_a", "digest_b"]
+    for columns in ({"part": code[head].view(np.int64), "doc_id": owner[head]}, {"doc_id": near[0], "other": near[1]},
+                    {"doc_id": doc, "n_shingles": size, "digest_a": a, "digest_b": b}):
+        length = len(columns["doc_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(columns[c]) if c in columns else pa.nulls(length, pa.int64()) for c in names],
+                                         names=names)
+
+
 def _describe(n: int, percent: int, common: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            codes, owners, rows = [], [], []
+            texts, parts, held = [], [], 0
             for start, data, offsets in pieces(batch.column("text")):
                 flat, bounds = shingle_sets(data, offsets, n)
                 code, owner = _parts(flat, bounds, common, percent)
-                codes.append(code)
-                owners.append(ids[start + owner])
+                parts.append((code, start + owner))
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(flat ^ np.uint64(salt)))]) for salt in (0x51ED27, 0xA24BAED4)]
-                rows.append((ids[start:start + len(bounds) - 1], np.diff(bounds),
-                             *((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)))
-            if not rows:
-                continue
-            code, owner = np.concatenate(codes), np.concatenate(owners)
-            order = np.lexsort((owner, code))
-            code, owner = code[order], owner[order]
-            head = np.r_[True, code[1:] != code[:-1]] if len(code) else np.zeros(0, bool)
-            # Texts of this batch that share a part are linked here; only the first of them is shuffled.
-            first = owner[head][np.cumsum(head) - 1] if len(code) else owner
-            near = np.unique(np.stack([owner[~head], first[~head]]), axis=1)
-            doc, size, a, b = (np.concatenate(x) for x in zip(*rows))
-            for columns in ({"part": code[head].view(np.int64), "doc_id": owner[head]}, {"doc_id": near[0], "other": near[1]},
-                            {"doc_id": doc, "n_shingles": size, "digest_a": a, "digest_b": b}):
-                length = len(columns["doc_id"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[c]) if c in columns else pa.nulls(length, pa.int64()) for c in
-                     ("part", "doc_id", "other", "n_shingles", "digest_a", "digest_b")],
-                    names=["part", "doc_id", "other", "n_shingles", "digest_a", "digest_b"])
+                texts.append((ids[start:start + len(bounds) - 1], np.diff(bounds),
+                              *((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)))
+                held += len(code)
+                if held > PARTS_AT_ONCE:
+                    yield from _described(ids, texts, parts)
+                    texts, parts, held = [], [], 0
+            if texts:
+                yield from _described(ids, texts, parts)
     return describe
 
 
