@@ -21,6 +21,8 @@ from pumpguard.llm.pretokens import blocks
 
 # Pieces of more bytes are merged one by one: common steps would take a time that grows with their squared length.
 LONG_PIECE = 256
+# Text whose pieces are encoded together; small blocks repeat some pieces and need little memory.
+BLOCK_BYTES = 2 << 20
 _NO_RANK = 1 << 30
 
 
@@ -135,7 +137,7 @@ def _encode(ranks: RankMap, known: list[bytes]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = pa.array(known, pa.binary())
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), BLOCK_BYTES):
                 ids, bounds = ranks.encode(block.distinct)
                 coded = _binary(4 * bounds, pa.py_buffer(ids.astype("<u4")))
                 decoded = _concatenated(token.take(pa.array(ids)), bounds)

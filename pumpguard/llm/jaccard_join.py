@@ -164,7 +164,7 @@ def _similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shared = np.repeat(counts > 1, counts)
     owner, column = owner[shared], np.cumsum(new[shared]) - 1
     common = np.zeros((k, k), np.float32)
-    width = 2048
+    width = 512
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [low, low + width])
         has = np.zeros((k, width), np.float32)

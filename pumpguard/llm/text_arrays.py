@@ -62,6 +62,8 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    # Workers outlive their tasks; memory that Arrow holds in reserve would be missing elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
