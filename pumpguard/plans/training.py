@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,9 +99,13 @@ def _fold_tables(train: DataFrame, test: DataFrame, n_folds: int) -> Callable[[i
     return tables
 
 
-def run_family(rows: DataFrame, runs: tuple[RunSpec, ...], feature_set: str, categorical: dict[str, int], kind: str,
-               n_folds: int = N_FOLDS, parallelism: int = 8, boost: dict | None = None) -> list[FamilyRun]:
-    """Fit every (run, fold) of a family concurrently; return the fold results per run."""
+def run_family(rows: DataFrame, runs: tuple[RunSpec, ...], feature_set: str, categorical: dict[str, int],
+               kind: str | Callable[[int], Estimator], n_folds: int = N_FOLDS, parallelism: int = 8,
+               boost: dict | None = None) -> list[FamilyRun]:
+    """Fit every (run, fold) of a family concurrently; return the fold results per run.
+
+    ``kind`` is "gbt", "rf" or a function from a fold to any probabilistic classifier.
+    """
     table = training_table(rows, feature_set, categorical)
     train_all = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test").drop("split", "label")
@@ -120,7 +125,7 @@ def run_family(rows: DataFrame, runs: tuple[RunSpec, ...], feature_set: str, cat
             return fit_boosted_fold(tr, test, fold, s)
         if kind == "rf":
             return fit_fold(tr, test, fold, random_forest(spec.params.get("num_trees", 250), spec.model_seed))
-        return fit_fold(tr, test, fold, lambda _f: LogisticRegression(maxIter=100, regParam=0.01))
+        return fit_fold(tr, test, fold, kind)
 
     jobs = [(spec, f) for spec in runs for f in range(1, n_folds + 1)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
@@ -205,10 +210,15 @@ def kfold_depthwise_gbt(spark: SparkSession, data_dir: str, store: str | None =
     return out.select(KEY, "split", "family", "run", "prob")
 
 
-def kfold_any_classifier(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Any MLlib classifier over seeded stratified folds (here: logistic regression, 5 folds)."""
-    spec = RunSpec("logreg", 1, 0, 8888)
-    return _train(spark, data_dir, (spec,), "onehot", {}, "logreg", store)
+def logistic_regression(_fold: int) -> Estimator:
+    return LogisticRegression(maxIter=100, regParam=0.01)
+
+
+def kfold_any_classifier(spark: SparkSession, data_dir: str, store: str | None = None,
+                         make_estimator: Callable[[int], Estimator] = logistic_regression, family: str = "logreg",
+                         n_folds: int = N_FOLDS, seed: int = 8888) -> DataFrame:
+    """Any probabilistic MLlib classifier over seeded stratified folds; ``make_estimator`` returns that of a fold."""
+    return _train(spark, data_dir, (RunSpec(family, 1, 0, seed),), "onehot", {}, make_estimator, store, n_folds=n_folds)
 
 
 PRESET_FAMILIES = (

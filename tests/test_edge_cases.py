@@ -13,7 +13,7 @@ from pumpguard.operators import scores as sc
 from pumpguard.operators.features import sample_features
 from pumpguard.operators.profile import extended_profile
 from pumpguard.operators.ranking import global_row_number, order_statistics
-from pumpguard.plans.evaluation import fold_stability, val_labelled
+from pumpguard.plans.evaluation import fold_stability, machines_over_folds, val_labelled
 from pumpguard.sources.tables import READINGS_SCHEMA
 
 SENSOR = "engine_rpm"
@@ -178,3 +178,11 @@ def test_fold_stability_on_stored_scores(spark, sf_dir):
     for name, want in (("min_f1", by_fold.min()), ("max_f1", by_fold.max()), ("std_f1", by_fold.std())):
         assert np.allclose(scored[name].sort_index(), want.sort_index())
     assert (scored.folds == 5).all() and (scored.min_auc <= scored.max_auc).all()
+
+
+def test_machines_over_folds(spark):
+    scores = spark.createDataFrame([("gbt", 1, "a", 1), ("gbt", 1, "a", 1), ("gbt", 1, "b", 2), ("gbt", 1, "c", 2), ("gbt", 1, "d", 3),
+                                    ("gbt", 2, "a", 4), ("gbt", 2, "b", 4)], "family string, run int, sample_file string, fold int")
+    machines = spark.createDataFrame([("a", 0, "x"), ("b", 0, "x"), ("c", 0, "x"), ("d", 1, "nan")],
+                                     "sample_file string, machine_id long, machine_key string")
+    assert [tuple(r) for r in machines_over_folds(scores, machines).collect()] == [("gbt", 1, 0, "x", 3, 2)]

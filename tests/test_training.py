@@ -1,5 +1,6 @@
 import tempfile
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from pumpguard.models.early_stopping import stopping_round
@@ -64,6 +65,13 @@ def test_kfold_classifier_scores_every_row_once(spark, sf_dir):
     assert auc > 0.6
 
 
+def test_kfold_takes_any_classifier(spark, tiny_dir):
+    out = tr.kfold_any_classifier(spark, tiny_dir, make_estimator=lambda fold: DecisionTreeClassifier(maxDepth=2, seed=fold),
+                                  family="tree", n_folds=3, seed=7).toPandas()
+    assert set(out.family) == {"tree"} and set(out.split) == {"val", "test"}
+    assert out.sample_file.is_unique and out.prob.between(0, 1).all()
+
+
 def test_forest_family_on_tiny_data(spark, tiny_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = tr.stored_rows(modelling_rows(spark, tiny_dir))
