@@ -4,13 +4,14 @@ The lines of all documents form sequences of line ids. Prefix doubling ranks the
 lines comes from its rank over n lines and that of the suffix n lines further on. Ranks are 64-bit hashes, so equal
 prefixes get equal ranks on every machine without an exchange. A run counts as repeated from ``min_words`` words on,
 and a line has at least one, so the doubling ends at that many lines. Suffixes that share the shortest prefix with
-enough words form an interval of the suffix array; all but its first member begin a later copy. Their prefixes, joined
-where they touch, are the maximal repeated runs.
+enough words form an interval of the suffix array; all but its first member begin a later copy. The last lines of a copy
+have too few words after them to begin such a prefix, so the shortest runs with enough words that end at each line are
+compared as well. Both kinds, joined where they touch, are the maximal repeated runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLANK = r"[\x20\x09-\x0D]+"
@@ -34,16 +35,24 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     for k in range(1, levels):
         lines = lines.withColumn(f"rank{k}", F.xxhash64(f"rank{k - 1}", F.lead(f"rank{k - 1}", 1 << (k - 1)).over(order)))
     # The rank of the 2^k lines that end at a line is that of the suffix 2^k - 1 lines earlier.
-    lines = lines.select("*", F.array(*(F.lag(f"rank{k}", (1 << k) - 1).over(order) for k in range(levels))).alias("ending"),
-                         (F.sum("words").over(order) - F.col("words")).alias("before"))
-    reach = Window.partitionBy("doc_id", "text_hash").orderBy("before").rangeBetween(0, min_words - 1)
-    suffixes = lines.select(
-        "doc_id", "text_hash", "line", F.array(*(f"rank{k}" for k in range(levels))).alias("starting"),
-        F.count("*").over(reach).alias("length"), F.sum("words").over(reach).alias("held"),
-        F.max("line").over(reach).alias("last_line"), F.last("ending").over(reach).alias("ending")).where(F.col("held") >= min_words)
-    level = F.least(F.floor(F.log2("length") + 1e-9), F.lit(levels - 1)).cast("int")
-    suffixes = suffixes.select("doc_id", "text_hash", "line", "last_line",
-                               F.xxhash64("length", F.get("starting", level), F.get("ending", level)).alias("prefix"))
+    lines = lines.select("doc_id", "text_hash", "line", "words", F.array(*(f"rank{k}" for k in range(levels))).alias("starting"),
+                         F.array(*(F.lag(f"rank{k}", (1 << k) - 1).over(order) for k in range(levels))).alias("ending"),
+                         F.sum("words").over(order).alias("through")).withColumn("before", F.col("through") - F.col("words"))
+    onward = Window.partitionBy("doc_id", "text_hash").orderBy("before").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("doc_id", "text_hash").orderBy("through").rangeBetween(1 - min_words, 0)
+
+    def shortest(reach: Window, enough: Column, starting: Column, ending: Column) -> Column:
+        length = F.count("*").over(reach)
+        level = F.least(F.floor(F.log2(length) + 1e-9), F.lit(levels - 1)).cast("int")
+        return F.when(enough, F.struct(F.min("line").over(reach).alias("line"), F.max("line").over(reach).alias("last_line"),
+                                       F.xxhash64(length, F.get(starting, level), F.get(ending, level)).alias("prefix")))
+
+    begun = shortest(onward, F.sum("words").over(onward) >= min_words, F.col("starting"), F.last("ending").over(onward))
+    # A run that has too few words without its last line is already the shortest from its first line on.
+    ended = shortest(back, F.sum("words").over(back) - F.col("words") >= min_words, F.first("starting").over(back), F.col("ending"))
+    suffixes = (lines.select("doc_id", "text_hash", F.array(begun, ended).alias("runs"))
+                .select("doc_id", "text_hash", F.explode("runs").alias("run")).where("run is not null")
+                .select("doc_id", "text_hash", "run.*"))
 
     place = F.struct("doc_id", "text_hash", "line", "last_line")
     intervals = suffixes.groupBy("prefix").agg(F.min(place).alias("first"), F.count("*").alias("members")).where("members > 1")

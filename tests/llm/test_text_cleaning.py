@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pumpguard.llm import toxicity
@@ -30,6 +31,36 @@ def test_line_runs_keep_their_first_copy(spark):
         assert got[d].text == texts[d] and got[d].removed_runs == []
 
 
+def test_line_runs_go_to_their_last_line(spark):
+    run = [sentence(20 + i, n) for i, n in enumerate((25, 25, 3, 4))]
+    own = [sentence(30 + i, 20) for i in range(4)]
+    rows = [(1, "\n".join([own[0], *run, own[1]]), 0.0), (2, "\n".join([own[2], *run, own[3]]), 0.0), (3, "\n".join(run[1:]), 0.0)]
+    got = {r.doc_id: r for r in without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[2].text == f"{own[2]}\n{own[3]}" and [tuple(r) for r in got[2].removed_runs] == [(1, 4)]
+    assert got[1].text == rows[0][1] and got[3].text == rows[2][1]
+
+
+def test_removed_lines_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    pool = [sentence(60 + i, rng.choice((1, 2, 3, 5, 9))) for i in range(12)]
+    passages = [[rng.choice(pool) for _ in range(9)] for _ in range(4)]
+    texts = []
+    for d in range(60):
+        parts = [[sentence(1000 * d + k, 4)] + rng.choice(passages)[rng.randint(0, 3):rng.randint(5, 9)] for k in range(3)]
+        texts.append([line for part in parts for line in part])
+    seen, expected = set(), {}
+    for d, lines in enumerate(texts):
+        spans = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 12]
+        # Passages lie apart within a text, so a run that comes up again there never overlaps itself.
+        again = [(a, b) for a, b in spans if tuple(lines[a:b]) in seen or any(lines[i:i + b - a] == lines[a:b] for i in range(a))]
+        expected[d] = {i for a, b in again for i in range(a, b)}
+        seen |= {tuple(lines[a:b]) for a, b in spans}
+    docs = spark.createDataFrame([(d, "\n".join(lines), 0.0) for d, lines in enumerate(texts)], DOCS)
+    got = {r.doc_id: {i for run in r.removed_runs for i in range(run.first_line, run.last_line + 1)}
+           for r in without_repeated_lines(docs, min_words=12).collect()}
+    assert got == expected and any(expected.values())
+
+
 def test_line_dedup_of_periodic_text_and_empty_table(spark):
     text = "\n".join(["ha"] * 200)
     row = without_repeated_lines(spark.createDataFrame([(1, text, 0.0)], DOCS), min_words=50).first()
