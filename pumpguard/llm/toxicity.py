@@ -24,11 +24,12 @@ _FILTER_BITS = 20
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted n-gram hashes, the weight that each adds when a text has it, and the weight of no text."""
+    """Sorted n-gram hashes, the weight that each adds when a text has it, the weight of no text, and how many labelled texts taught it."""
 
     grams: np.ndarray
     weights: np.ndarray
     intercept: float
+    n_labelled: int
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,7 +100,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     At most ``max_labelled`` labels are used, chosen by a hash of ``doc_id``; the bound keeps the set small enough to send
     to every task, so that the texts need no shuffle. A feature is whether a text has an n-gram, times the log of the
     ratio of its smoothed shares in toxic and clean texts; n-grams whose ratio may be chance are left out, and at most
-    ``max_features`` are kept. Null labels, texts and ids are ignored. With one class only, all texts get that class's rate.
+    ``max_features`` are kept. Null labels, texts and ids are ignored. With one class only, all texts get that class's rate;
+    without any labelled text, all get 0.5.
     """
     tables = WorkTables(docs.sparkSession, "toxicity")
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropna()
@@ -108,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
                           .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     n, bad = marked.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (bad + 0.5) / (n + 1)
-    flat = ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log(rate / (1 - rate))))
+    flat = ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log(rate / (1 - rate))), n)
     if bad in (0, n):
         return flat
     good = n - bad
@@ -139,7 +141,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     rows = tables.write(marked.mapInArrow(held, "held array<int>, toxic int").select(vector("held").alias("features"), "toxic"))
     model = LogisticRegression(labelCol="toxic", regParam=0.001, standardization=False, maxIter=60).fit(rows)
     tables.drop(marked, rows)
-    return ToxicityModel(grams, ratios * model.coefficients.toArray(), float(model.intercept))
+    return ToxicityModel(grams, ratios * model.coefficients.toArray(), float(model.intercept), n)
 
 
 def score(docs: DataFrame, model: ToxicityModel, orders: tuple[int, ...] = ORDERS) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import random
+import tempfile
 
 import numpy as np
 import tiktoken
@@ -81,3 +82,11 @@ def test_pipeline_keeps_clean_documents(spark, tiny_dir):
     assert 100 < len(kept) <= len(texts) and len({r.doc_id for r in kept}) == len(kept)
     assert all(len(r.token_ids) == 4 * r.n_tokens and r.doc_id in texts for r in kept)
     assert sum(r.text == texts[r.doc_id] for r in kept) > 0.8 * len(kept)
+
+
+def test_toxicity_stage_keeps_all_documents_without_labels(spark):
+    docs = spark.createDataFrame([(i, f"plain text {i}") for i in range(5)], "doc_id long, text string")
+    for labels in ([], [(99, 1)], [(1, None)]):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == 5
