@@ -13,6 +13,7 @@ from pumpguard.llm.decontamination import benchmark_passages
 from pumpguard.llm.digest_index import DigestIndex
 from pumpguard.llm.jaccard_join import near_duplicate_groups
 from pumpguard.llm.line_dedup import without_repeated_lines
+from pumpguard.llm.merkle_manifest import LEAF_COLUMNS, folded, leaf_digest, merkle_manifest, proof_text
 from pumpguard.llm.packing import packed_rows
 from pumpguard.llm.secret_scan import find_secrets
 from pumpguard.session import new_work_dir
@@ -80,3 +81,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = encode_and_decode(_table(spark, data_dir, "documents"), _ranks())
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place under the corpus digest, and whether a received copy still leads to that digest.
+
+    As an exercise of the check, the received copy of every fifth document has its capital letters A-Z lowered.
+    """
+    docs = _table(spark, data_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    docs = docs.withColumn("received", F.when(altered, leaf_digest([*LEAF_COLUMNS[:-1], small])))
+    rows = merkle_manifest(docs, carry=["received"])
+    rows = rows.withColumn("folded_root", folded(F.coalesce("received", "leaf"), F.col("path")))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+                       (F.col("folded_root") == F.col("root")).alias("verified"))
