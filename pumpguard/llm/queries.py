@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pumpguard.llm.line_dedup import without_repeated_lines
 from pumpguard.llm.merkle_manifest import LEAF_COLUMNS, folded, leaf_digest, merkle_manifest, proof_text
 from pumpguard.llm.packing import packed_rows
 from pumpguard.llm.secret_scan import find_secrets
+from pumpguard.llm.vector_codes import compress_vectors
+from pumpguard.llm.work_tables import WorkTables
 from pumpguard.session import new_work_dir
 
 TOXIC_FROM = 0.3
@@ -96,3 +99,13 @@ def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("folded_root", folded(F.coalesce("received", "leaf"), F.col("path")))
     return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"), "folded_root",
                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each vector and of each label's vectors."""
+    codes, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"))
+    # Written, so that its size is known and decides how it is joined.
+    by_label = WorkTables(spark, "label-errors").write(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
