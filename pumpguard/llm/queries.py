@@ -17,6 +17,7 @@ from pumpguard.llm.line_dedup import without_repeated_lines
 from pumpguard.llm.merkle_manifest import LEAF_COLUMNS, folded, leaf_digest, merkle_manifest, proof_text
 from pumpguard.llm.packing import packed_rows
 from pumpguard.llm.secret_scan import find_secrets
+from pumpguard.llm.simhash_join import simhash_groups
 from pumpguard.llm.vector_codes import compress_vectors
 from pumpguard.llm.work_tables import WorkTables
 from pumpguard.session import new_work_dir
@@ -109,3 +110,9 @@ def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word shingles differ in at most two bits."""
+    groups = simhash_groups(_table(spark, data_dir, "documents"), shingle_words=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
