@@ -8,32 +8,33 @@ sample (fold = the fold model that scored it) and one test row per test sample a
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpguard.models.kfold import (BoostSettings, FoldResult, assemble, fit_boosted_fold, fit_fold,
-                                    random_forest)
+from pumpguard.models.boosted_trees import BoostSettings
+from pumpguard.models.kfold import FoldResult, assemble, fit_fold, random_forest
+from pumpguard.models.shared_boosting import FoldModel, binned_table, boost, fit_features, fold_scores
 from pumpguard.operators import metrics as mt
-from pumpguard.operators.encoding import (category_counts, category_rate, feature_sets, machine_ids, stratified_folds,
-                                          with_indicators)
+from pumpguard.operators.encoding import feature_sets, machine_ids, stratified_folds, with_indicators
 from pumpguard.plans.encodings import modelling_rows
-from pumpguard.presets import (DEPTHWISE_GBT, GBT_COMMON, GBT_ID_RUNS, GBT_RUNS, KEY, N_FOLDS, REPORT_THRESHOLD,
-                               RF_RUNS, SUBMISSION_THRESHOLD, RunSpec)
+from pumpguard.presets import (DEPTHWISE_FOLDS, DEPTHWISE_RUN, GBT_COMMON, GBT_ID_RUNS, GBT_RUNS, KEY, N_FOLDS,
+                               REPORT_THRESHOLD, RF_RUNS, SUBMISSION_THRESHOLD, RunSpec)
 from pumpguard.session import materialize, new_work_dir
 from pumpguard.sources.predictions import publish_scores, read_current_store
 
 log = logging.getLogger(__name__)
 
 SCORE_COLUMNS = ["sample_file", "split", "family", "run", "prob"]
-MACHINE = "machine_id"
+# Features whose values are unordered; all others are numbers.
+CATEGORIES = ("device_type", "machine_id")
 
 
 def _partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
@@ -48,20 +49,21 @@ def stored_rows(feature_table: DataFrame) -> DataFrame:
 def training_table(rows: DataFrame, feature_set: str, categorical: dict[str, int]) -> DataFrame:
     """(sample_file, split, label, features) for labelled training and all test samples.
 
-    The machine id stays a column of its own: its value as a feature differs between the fold models.
     Written and read back, so every fit reads a short lineage; sized to a partition per couple of
     hundred thousand samples.
     """
     cols = feature_sets()[feature_set]
-    plain = [c for c in cols if c != MACHINE]
-    table = assemble(rows.select(KEY, "split", "label", *cols), plain, categorical)
+    table = assemble(rows.select(KEY, "split", "label", *cols), cols, categorical)
     return materialize(table.repartition(_partitions(rows.count())), f"design_{feature_set}")
 
 
 @dataclass
 class FamilyRun:
+    """A trained run: its fold models, and (sample_file, split, fold, prob) of every score."""
+
     spec: RunSpec
-    folds: list[FoldResult]
+    folds: list[FoldModel | FoldResult]
+    scores: DataFrame
 
 
 def _fold_frame(train_all: DataFrame, seed: int, n_folds: int) -> DataFrame:
@@ -72,90 +74,69 @@ def _fold_frame(train_all: DataFrame, seed: int, n_folds: int) -> DataFrame:
     return train_all.join(folds, KEY).withColumn("label", F.col("label").cast("double").alias("label", metadata=meta))
 
 
-def _fold_tables(train: DataFrame, test: DataFrame, n_folds: int) -> Callable[[int], tuple[DataFrame, DataFrame]]:
-    """From a fold to the training and test rows of its model.
-
-    A machine id becomes the failure rate of that machine's other training samples, as the fold's model may know it.
-    There are about as many machines as samples, so ids can't be split as plain categories.
-    """
-    n_parts = _partitions(train.count())
-    if MACHINE not in train.columns:
-        stored = materialize(train.repartition(n_parts), "folds")
-        return lambda _fold: (stored, test)
-    by_fold = {r["fold"]: (r["rows"], r["positives"]) for r in train.groupBy("fold").agg(
-        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("positives")).collect()}
-    totals = [by_fold.get(k, (0, 0)) for k in range(1, n_folds + 1)]
-    counts = materialize(category_counts(train, MACHINE, n_folds), "machine_counts")
-    train = materialize(train.join(counts, MACHINE, "left").repartition(n_parts), "folds")
-    test = materialize(test.join(counts, MACHINE, "left").repartition(_partitions(test.count())), "fold_tests")
-
-    def tables(fold: int) -> tuple[DataFrame, DataFrame]:
-        def encode(rows: DataFrame, own_fold: Column) -> DataFrame:
-            rated = rows.withColumn("machine_rate", category_rate(fold, own_fold, totals))
-            joined = VectorAssembler(inputCols=["features", "machine_rate"], outputCol="all_features").transform(rated)
-            return joined.drop("features", "machine_rate", "rows_by_fold", "positives_by_fold") \
-                .withColumnRenamed("all_features", "features")
-        return encode(train, F.col("fold")), encode(test, F.lit(None).cast("int"))
-    return tables
-
-
-def run_family(rows: DataFrame, runs: tuple[RunSpec, ...], feature_set: str, categorical: dict[str, int],
-               kind: str | Callable[[int], Estimator], n_folds: int = N_FOLDS, parallelism: int = 8,
-               boost: dict | None = None) -> list[FamilyRun]:
-    """Fit every (run, fold) of a family concurrently; return the fold results per run.
-
-    ``kind`` is "gbt", "rf" or a function from a fold to any probabilistic classifier.
-    """
+def run_family(rows: DataFrame, runs: Sequence[RunSpec], feature_set: str, categorical: dict[str, int],
+               make_estimator: Callable[[RunSpec], Callable[[int], Estimator]], n_folds: int = N_FOLDS, parallelism: int = 8) -> list[FamilyRun]:
+    """Fit every (run, fold) of a family concurrently; ``make_estimator`` gives a run's function from a fold to a classifier."""
     table = training_table(rows, feature_set, categorical)
     train_all = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test").drop("split", "label")
-    frames = {spec.run: _fold_tables(_fold_frame(train_all, spec.split_seed, n_folds), test, n_folds) for spec in runs}
-
-    def fit(job):
-        spec, fold = job
-        tr, test = frames[spec.run](fold)
-        if kind == "gbt":
-            params = dict(GBT_COMMON)
-            params.update(boost or {})
-            s = BoostSettings(learning_rate=params["learning_rate"], max_rounds=params["max_rounds"],
-                              patience=params["patience"], max_depth=spec.params.get("max_depth", params.get("max_depth", 6)),
-                              min_leaf_rows=spec.params.get("min_leaf_rows", params.get("min_leaf_rows", 20)),
-                              row_sampling=params["row_sampling"], feature_sampling=params["feature_sampling"],
-                              max_bins=params["max_bins"], seed=spec.model_seed)
-            return fit_boosted_fold(tr, test, fold, s)
-        if kind == "rf":
-            return fit_fold(tr, test, fold, random_forest(spec.params.get("num_trees", 250), spec.model_seed))
-        return fit_fold(tr, test, fold, kind)
-
+    frames = {spec.run: materialize(_fold_frame(train_all, spec.split_seed, n_folds), "folds") for spec in runs}
     jobs = [(spec, f) for spec in runs for f in range(1, n_folds + 1)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        results = list(pool.map(fit, jobs))
+        results = list(pool.map(lambda job: fit_fold(frames[job[0].run], test, job[1], make_estimator(job[0])), jobs))
     out = []
     for spec in runs:
-        out.append(FamilyRun(spec, [r for (s, _), r in zip(jobs, results) if s.run == spec.run]))
+        folds = [r for (s, _), r in zip(jobs, results) if s.run == spec.run]
+        parts = [df.select(KEY, F.lit(split).alias("split"), "fold", "prob") for r in folds for split, df in (("val", r.val), ("test", r.test))]
+        out.append(FamilyRun(spec, folds, reduce(DataFrame.unionByName, parts)))
+    return out
+
+
+def boost_settings(spec: RunSpec, **others) -> BoostSettings:
+    """A run's boosting settings: the shared ones, then ``others``, then its own. An unknown one is an error."""
+    return BoostSettings(**{**GBT_COMMON, **others, **spec.params, "seed": spec.model_seed})
+
+
+def boosted_runs(rows: DataFrame, runs: Sequence[tuple[RunSpec, str]], n_folds: int = N_FOLDS, categories: Sequence[str] = CATEGORIES,
+                 folds: DataFrame | None = None, **settings) -> list[FamilyRun]:
+    """Boost all (run, feature set) pairs with early stopping, in jobs that they share.
+
+    Runs with equal split seeds share their folds. ``folds`` (split_seed, sample_file, fold) replaces the label-stratified ones.
+    """
+    used = [c for c in dict.fromkeys(c for _, name in runs for c in feature_sets()[name])]
+    numeric, categories = [c for c in used if c not in categories], [c for c in categories if c in used]
+    seeds = list(dict.fromkeys(spec.split_seed for spec, _ in runs))
+    train = rows.where(F.col("split") == "train")
+    features = fit_features(train, numeric, categories)
+    folds = stratified_folds(train.select(KEY, "label"), seeds, n_folds) if folds is None else folds
+    table = binned_table(rows, features, folds, seeds)
+    models = [FoldModel(spec.family, spec.run, fold, seeds.index(spec.split_seed), features.positions(feature_sets()[name]), boost_settings(spec, **settings))
+              for spec, name in runs for fold in range(1, n_folds + 1)]
+    boost(table, models, features)
+    out = []
+    for k, (spec, _) in enumerate(runs):
+        own = models[k * n_folds:(k + 1) * n_folds]
+        scores = fold_scores(table, own, len(categories))
+        out.append(FamilyRun(spec, own, scores.withColumn("split", F.when(F.col("split") == "train", "val").otherwise("test"))))
     return out
 
 
+def forest(spec: RunSpec) -> Callable[[int], Estimator]:
+    return random_forest(spec.params["num_trees"], spec.model_seed)
+
+
 def score_writes(runs: list[FamilyRun]) -> DataFrame:
     """The runs' scores in the store layout (family, run, split, sample_file, fold, prob, written_at)."""
-    parts = []
-    for fr in runs:
-        written = datetime.now(timezone.utc).replace(tzinfo=None)
-        for res in fr.folds:
-            for split, df in (("val", res.val), ("test", res.test)):
-                parts.append(df.select(F.lit(fr.spec.family).alias("family"), F.lit(fr.spec.run).alias("run"),
-                                       F.lit(split).alias("split"), KEY, F.col("fold").cast("int"),
-                                       F.col("prob").cast("double"),
-                                       F.lit(written).cast("timestamp").alias("written_at")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    written = datetime.now(timezone.utc).replace(tzinfo=None)
+    parts = [r.scores.select(F.lit(r.spec.family).alias("family"), F.lit(r.spec.run).alias("run"), "split", KEY, F.col("fold").cast("int"),
+                             F.col("prob").cast("double"), F.lit(written).cast("timestamp").alias("written_at")) for r in runs]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def store_runs(spark: SparkSession, runs: list[FamilyRun], store: str) -> DataFrame:
     """Write the runs to the prediction store and return their current rows."""
-    publish_scores(score_writes(runs), store)
+    # Written first: publishing reads the scores more than once, and the models should score once.
+    publish_scores(materialize(score_writes(runs), "run_scores"), store)
     return read_current_store(spark, store)
 
 
@@ -177,37 +158,36 @@ def report_oof_f1(spark: SparkSession, data_dir: str, stored: DataFrame) -> list
     return rows
 
 
-def _train(spark, data_dir, runs, feature_set, categorical, kind, store=None, **kw) -> DataFrame:
-    work = new_work_dir(spark, f"train_{runs[0].family}")
-    fam = run_family(stored_rows(modelling_rows(spark, data_dir)), runs, feature_set, categorical, kind, **kw)
-    stored = store_runs(spark, fam, store or f"{work}/scores")
+def _finish(spark: SparkSession, data_dir: str, runs: list[FamilyRun], store: str | None) -> DataFrame:
+    """Store the runs' scores, report their out-of-fold micro-F1, and return one score per run and sample."""
+    stored = store_runs(spark, runs, store or f"{new_work_dir(spark, f'train_{runs[0].spec.family}')}/scores")
     report_oof_f1(spark, data_dir, stored)
     return run_outputs(stored)
 
 
 def train_gbt_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Six five-fold boosted runs on the base features (device type categorical)."""
-    return _train(spark, data_dir, GBT_RUNS, "base", {"device_type": 7}, "gbt", store)
+    rows = stored_rows(modelling_rows(spark, data_dir))
+    return _finish(spark, data_dir, boosted_runs(rows, [(spec, "base") for spec in GBT_RUNS]), store)
 
 
 def train_gbt_id_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Six five-fold boosted runs with the synthetic machine id, as its failure rate in training."""
-    return _train(spark, data_dir, GBT_ID_RUNS, "with_id", {"device_type": 7}, "gbt", store)
+    """Six five-fold boosted runs with the synthetic machine id, split as a category like the device type."""
+    rows = stored_rows(modelling_rows(spark, data_dir))
+    return _finish(spark, data_dir, boosted_runs(rows, [(spec, "with_id") for spec in GBT_ID_RUNS]), store)
 
 
 def train_rf_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Three five-fold random forests of 250 trees on the one-hot device features."""
-    return _train(spark, data_dir, RF_RUNS, "onehot", {}, "rf", store)
+    rows = stored_rows(modelling_rows(spark, data_dir))
+    return _finish(spark, data_dir, run_family(rows, RF_RUNS, "onehot", {}, forest), store)
 
 
 def kfold_depthwise_gbt(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The second boosting trainer (outside the blend): ten-fold depth-6 boosting, rate 0.01, patience 50."""
-    p = DEPTHWISE_GBT
-    spec = RunSpec(p["family"], p["run"], p["model_seed"], p["split_seed"],
-                   {"max_depth": p["max_depth"], "min_leaf_rows": p["min_leaf_rows"]})
-    boost = {"learning_rate": p["learning_rate"], "max_rounds": p["max_rounds"], "patience": p["patience"]}
-    out = _train(spark, data_dir, (spec,), "base", {}, "gbt", store, n_folds=p["n_folds"], boost=boost)
-    return out.select(KEY, "split", "family", "run", "prob")
+    """The second boosting trainer (outside the blend): ten folds, device type as a number, scored by the rounds before the best one."""
+    rows = stored_rows(modelling_rows(spark, data_dir))
+    runs = boosted_runs(rows, [(DEPTHWISE_RUN, "base")], DEPTHWISE_FOLDS, categories=())
+    return _finish(spark, data_dir, runs, store)
 
 
 def logistic_regression(_fold: int) -> Estimator:
@@ -218,29 +198,27 @@ def kfold_any_classifier(spark: SparkSession, data_dir: str, store: str | None =
                          make_estimator: Callable[[int], Estimator] = logistic_regression, family: str = "logreg",
                          n_folds: int = N_FOLDS, seed: int = 8888) -> DataFrame:
     """Any probabilistic MLlib classifier over seeded stratified folds; ``make_estimator`` returns that of a fold."""
-    return _train(spark, data_dir, (RunSpec(family, 1, 0, seed),), "onehot", {}, make_estimator, store, n_folds=n_folds)
+    rows = stored_rows(modelling_rows(spark, data_dir))
+    return _finish(spark, data_dir, run_family(rows, [RunSpec(family, 1, 0, seed)], "onehot", {}, lambda _: make_estimator, n_folds), store)
 
 
-PRESET_FAMILIES = (
-    (GBT_RUNS, "base", {"device_type": 7}, "gbt"),
-    (GBT_ID_RUNS, "with_id", {"device_type": 7}, "gbt"),
-    (RF_RUNS, "onehot", {}, "rf"),
-)
+BOOSTED_RUNS = [(spec, "base") for spec in GBT_RUNS] + [(spec, "with_id") for spec in GBT_ID_RUNS]
 
 
-def run_families(feature_table: DataFrame, families) -> list[FamilyRun]:
-    """Train several families at once; their fold fits share the cluster as concurrent jobs."""
+def preset_runs(feature_table: DataFrame) -> list[FamilyRun]:
+    """All fifteen preset runs; the forests train beside the boosted runs."""
     rows = stored_rows(feature_table)
-    with ThreadPoolExecutor(max_workers=len(families)) as pool:
-        parts = list(pool.map(lambda f: run_family(rows, *f), families))
-    return [fr for part in parts for fr in part]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        boosted = pool.submit(boosted_runs, rows, BOOSTED_RUNS)
+        forests = pool.submit(run_family, rows, RF_RUNS, "onehot", {}, forest)
+        return boosted.result() + forests.result()
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per boosted preset run and fold: metrics after every round and the round kept."""
-    fams = run_families(modelling_rows(spark, data_dir), PRESET_FAMILIES[:2])
-    rows = [(fr.spec.family, fr.spec.run, res.fold, c["round"], c["train_auc"], c["valid_auc"], c["valid_f1"],
-             res.best_round) for fr in fams for res in fr.folds for c in res.curve]
+    runs = boosted_runs(stored_rows(modelling_rows(spark, data_dir)), BOOSTED_RUNS)
+    rows = [(m.family, m.run, m.fold, c["round"], c["train_auc"], c["valid_auc"], c["valid_f1"], m.best_round)
+            for r in runs for m in r.folds for c in m.curve]
     return spark.createDataFrame(rows, "family string, run int, fold int, round int, train_auc double, "
                                        "valid_auc double, valid_f1 double, best_round int")
 
@@ -255,8 +233,7 @@ def raw_to_submission(spark: SparkSession, data_dir: str, threshold: float | Non
     work = new_work_dir(spark, "raw_to_submission")
     table = build_feature_tables(spark, data_dir, f"{work}/features")
     store = f"{work}/scores"
-    fams = run_families(table, PRESET_FAMILIES)
-    stored = store_runs(spark, fams, store)
+    stored = store_runs(spark, preset_runs(table), store)
     report_oof_f1(spark, data_dir, stored)
     blended = sc.test_family_scores(stored, test_samples(spark, data_dir)).select(KEY, sc.blend().alias("blend"))
     if target_positives is not None:

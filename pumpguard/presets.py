@@ -106,22 +106,10 @@ N_FOLDS = 5
 GLITCH = 65535.0
 
 # Depth-limited second boosting trainer; its scores are not part of the preset blend.
-DEPTHWISE_GBT = {
-    "family": "gbt_depthwise",
-    "run": 1,
-    "n_folds": 10,
-    "split_seed": 8888,
-    "model_seed": 0,
-    "max_depth": 6,
-    "learning_rate": 0.01,
-    "max_rounds": 3000,
-    "patience": 50,
-    "row_sampling": 0.8,
-    "feature_sampling": 0.5,
-    "min_leaf_rows": 1,
-    "min_gain": 0.0,
-    "max_bins": 255,
-}
+DEPTHWISE_FOLDS = 10
+DEPTHWISE_RUN = RunSpec("gbt_depthwise", 1, 0, 8888, {
+    "max_depth": 6, "learning_rate": 0.01, "max_rounds": 3000, "patience": 50, "min_leaf_rows": 1, "min_hessian": 1.0, "keep_best": False,
+})
 
 # Rows kept per split by the debug mode of the feature job.
 DEBUG_ROWS = 200_000

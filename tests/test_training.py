@@ -1,15 +1,14 @@
 import tempfile
 
+import pandas as pd
+import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from pumpguard.models.early_stopping import stopping_round
-from pumpguard.models.kfold import BoostSettings, assemble, fit_boosted_fold, positive_prob
-from pumpguard.models.trees import logistic_prob, margin_at
 from pumpguard.operators import metrics as mt
-from pumpguard.operators.encoding import category_counts, category_rate, feature_sets
 from pumpguard.plans import training as tr
-from pumpguard.plans.encodings import encoded_rows, modelling_rows
+from pumpguard.plans.encodings import modelling_rows
 from pumpguard.presets import RunSpec
 
 
@@ -23,34 +22,6 @@ def test_stopping_rule():
     assert stopping_round(curve, ["a", "b"], 10, 4) == (4, 2)
 
 
-def _design(spark, sf_dir):
-    rows = encoded_rows(spark, sf_dir)
-    return assemble(rows.select("sample_file", "split", "label", *feature_sets()["base"]),
-                    feature_sets()["base"], {"device_type": 7}).cache()
-
-
-def test_boosted_fold_obeys_patience_and_scores_best_round(spark, sf_dir):
-    table = _design(spark, sf_dir)
-    train = tr._fold_frame(table.where(F.col("split") == "train"), 8888, 5)
-    test = table.where(F.col("split") == "test").select("sample_file", "features")
-    s = BoostSettings(max_rounds=40, patience=8, max_depth=3, min_leaf_rows=5, seed=5, first_budget=10)
-    res = fit_boosted_fold(train, test, 2, s)
-    curve = res.curve
-    assert [c["round"] for c in curve] == list(range(1, res.stop_round + 1))
-    stop, best = stopping_round(curve, ["valid_auc", "valid_f1"], 8, 40)
-    assert (stop, best) == (res.stop_round, res.best_round)
-    valid = train.where(F.col("fold") == 2)
-    assert res.val.count() == valid.count()
-    assert res.val.join(train.where(F.col("fold") != 2), "sample_file", "left_semi").count() == 0
-    m = margin_at(res.model, valid, "sample_file", res.best_round)
-    got = res.val.join(m, "sample_file").select(F.max(F.abs(F.col("prob") - logistic_prob(F.col("margin"))))).first()[0]
-    assert got < 1e-12
-    full = margin_at(res.model, valid, "sample_file", len(res.model.trees))
-    model_p = positive_prob(res.model.transform(valid)).select("sample_file", "prob")
-    diff = model_p.join(full, "sample_file").select(F.max(F.abs(F.col("prob") - logistic_prob(F.col("margin"))))).first()[0]
-    assert diff < 1e-12
-
-
 def test_kfold_classifier_scores_every_row_once(spark, sf_dir):
     out = tr.kfold_any_classifier(spark, sf_dir).toPandas()
     val = out[out.split == "val"]
@@ -75,7 +46,7 @@ def test_kfold_takes_any_classifier(spark, tiny_dir):
 def test_forest_family_on_tiny_data(spark, tiny_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = tr.stored_rows(modelling_rows(spark, tiny_dir))
-    fam = tr.run_family(rows, (RunSpec("rf", 1, 8888, 8888, {"num_trees": 20}),), "onehot", {}, "rf")
+    fam = tr.run_family(rows, [RunSpec("rf", 1, 8888, 8888, {"num_trees": 20})], "onehot", {}, tr.forest)
     stored = tr.store_runs(spark, fam, f"{work}/scores")
     counts = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
     from pumpguard.plans.encodings import labelled_samples
@@ -86,37 +57,60 @@ def test_forest_family_on_tiny_data(spark, tiny_dir):
     assert out.where((F.col("prob") < 0) | (F.col("prob") > 1)).count() == 0
 
 
-def _rates(spark, samples, held_out, n_folds=5):
-    train = spark.createDataFrame(samples, "sample_file string, machine_id long, fold int, label int")
-    totals = [(sum(s[2] == k for s in samples), sum(s[2] == k and s[3] for s in samples)) for k in range(1, n_folds + 1)]
-    counts = category_counts(train, "machine_id", n_folds)
-    rated = train.join(counts, "machine_id").select("sample_file", category_rate(held_out, F.col("fold"), totals).alias("rate"))
-    return {r["sample_file"]: r["rate"] for r in rated.collect()}
-
-
-def test_machine_rates_keep_every_machine_apart_and_hide_labels(spark):
-    # Made-up samples: 1,200 machines with one sample in each of five folds; every third machine fails.
-    samples = [(f"{m}-{k}", m, k, int(m % 3 == 0)) for m in range(1200) for k in range(1, 6)]
-    rates = _rates(spark, samples, 2)
-    overall = 1 / 3
-    for m in (0, 1, 2, 3, 1199):
-        assert abs(rates[f"{m}-1"] - ((3 if m % 3 == 0 else 0) + 10 * overall) / 13) < 1e-9
-        assert abs(rates[f"{m}-2"] - ((4 if m % 3 == 0 else 0) + 10 * overall) / 14) < 1e-9
-    flipped = [(s, m, k, 1 - y if k == 2 else y) for s, m, k, y in samples]
-    assert _rates(spark, flipped, 2) == rates
-    own = [(s, m, k, 1 - y if s == "7-1" else y) for s, m, k, y in samples]
-    assert _rates(spark, own, 2)["7-1"] == rates["7-1"]
-
-
-def test_boosted_family_with_machine_ids_scores_every_sample(spark, tiny_dir):
+def test_boosted_run_with_machine_ids_scores_every_sample(spark, tiny_dir):
     rows = tr.stored_rows(modelling_rows(spark, tiny_dir))
-    fam = tr.run_family(rows, (RunSpec("gbt_id", 1, 1997, 8888, {"max_depth": 2, "min_leaf_rows": 2}),), "with_id",
-                        {"device_type": 7}, "gbt", boost={"max_rounds": 3})
-    scores = tr.score_writes(fam).groupBy("split").agg(F.count("*").alias("n"), F.count_distinct("sample_file").alias("samples"),
+    spec = RunSpec("gbt_id", 1, 1997, 8888, {"max_depth": 2, "min_leaf_rows": 2})
+    runs = tr.boosted_runs(rows, [(spec, "with_id")], max_rounds=3)
+    scores = tr.score_writes(runs).groupBy("split").agg(F.count("*").alias("n"), F.count_distinct("sample_file").alias("samples"),
                                                        F.min("prob").alias("low"), F.max("prob").alias("high")).collect()
     by_split = {r["split"]: r for r in scores}
     n = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
     assert by_split["val"]["n"] == by_split["val"]["samples"] == n["train"]
     assert by_split["test"]["n"] == 5 * n["test"] and by_split["test"]["samples"] == n["test"]
     assert all(0 <= r["low"] <= r["high"] <= 1 for r in scores)
-    assert fam[0].folds[0].model.numFeatures == 34
+    assert [m.stop_round for m in runs[0].folds] == [3] * 5
+    assert len(runs[0].folds[0].features) == 34
+
+
+def test_unknown_settings_are_rejected():
+    with pytest.raises(TypeError):
+        tr.boost_settings(RunSpec("gbt", 1, 0, 0, {"leaves": 3}))
+    with pytest.raises(ValueError):
+        tr.boost_settings(RunSpec("gbt", 1, 0, 0), row_sampling=1.5)
+
+
+def _checked_outputs(spark, data_dir, out, runs):
+    """Every run scores each labelled training and each test sample once."""
+    from pumpguard.plans.encodings import labelled_samples
+    from pumpguard.plans.ensemble import test_samples
+    want = {"val": sorted(r[0] for r in labelled_samples(spark, data_dir).select("sample_file").collect()),
+            "test": sorted(r[0] for r in test_samples(spark, data_dir).select("sample_file").collect())}
+    out = out.toPandas()
+    assert set(out.family + out.run.astype(str)) == runs and out.prob.between(0, 1).all()
+    for (_, _, split), part in out.groupby(["family", "run", "split"]):
+        assert sorted(part.sample_file) == want[split]
+    assert len(out) == len(runs) * sum(map(len, want.values()))
+
+
+def test_boosted_presets_train_whole_runs(spark, tiny_dir):
+    _checked_outputs(spark, tiny_dir, tr.train_gbt_runs(spark, tiny_dir), {f"gbt{k}" for k in range(1, 7)})
+    _checked_outputs(spark, tiny_dir, tr.train_gbt_id_runs(spark, tiny_dir), {f"gbt_id{k}" for k in range(1, 7)})
+    _checked_outputs(spark, tiny_dir, tr.kfold_depthwise_gbt(spark, tiny_dir), {"gbt_depthwise1"})
+
+
+def test_stopping_rule_holds_on_the_returned_curve(spark, tiny_dir):
+    curve = tr.early_stopping_curve(spark, tiny_dir).toPandas()
+    folds = curve.groupby(["family", "run", "fold"])
+    assert len(folds) == 60
+    for _, rows in folds:
+        rows = rows.sort_values("round")
+        assert list(rows["round"]) == list(range(1, len(rows) + 1))
+        metrics = [{m: None if pd.isna(r[m]) else r[m] for m in ("valid_auc", "valid_f1")} for r in rows.to_dict("records")]
+        assert stopping_round(metrics, ["valid_auc", "valid_f1"], 100, 5000) == (len(rows), rows.best_round.iloc[0])
+
+
+def test_readings_to_submission(spark, tiny_dir):
+    from pumpguard.plans.ensemble import test_samples
+    out = tr.raw_to_submission(spark, tiny_dir).collect()
+    assert sorted(r.sample_file for r in out) == sorted(r[0] for r in test_samples(spark, tiny_dir).select("sample_file").collect())
+    assert {r.label for r in out} <= {0, 1}
