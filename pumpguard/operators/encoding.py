@@ -55,6 +55,18 @@ def stratified_folds(samples: DataFrame, seeds: Sequence[int], n_folds: int = N_
     return ranked.select("split_seed", key, label, ((F.col("_r") - 1) % n_folds + 1).cast("int").alias("fold"))
 
 
+def grouped_folds(samples: DataFrame, group: str, n_folds: int = N_FOLDS, key: str = KEY) -> DataFrame:
+    """Assign each sample a fold 1..k so that all samples of a group share one.
+
+    Groups are dealt out round-robin in descending order of size. Each fold's j-th group is then at least as large as any fold's next
+    one, so the sizes of two folds differ by at most the largest group. Samples without a group form one of their own.
+    """
+    sizes = samples.groupBy(group).agg(F.count("*").alias("_size"))
+    ranked = global_row_number(sizes.withColumn("_order", -F.col("_size")), ["_order", group], out="_r")
+    dealt = ranked.select(F.col(group).alias("_group"), ((F.col("_r") - 1) % n_folds + 1).cast("int").alias("fold"))
+    return samples.join(dealt, F.col(group).eqNullSafe(F.col("_group"))).select(key, "fold")
+
+
 def feature_sets() -> dict[str, list[str]]:
     """Column order of the four preset feature sets."""
     per_sensor = [f"{st}_{s}" for s in SENSORS for st in ("min", "max", "nuni", "mean")]
