@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpguard.llm.components import components
-from pumpguard.llm.text_arrays import mix, pieces, shingle_sets
+from pumpguard.llm.text_arrays import mix, pieces, release_memory, shingle_sets
 from pumpguard.llm.work_tables import WorkTables
 
 COMMON_SHINGLES = 50_000
@@ -163,13 +163,14 @@ def _similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     counts = np.diff(np.r_[np.flatnonzero(new), len(values)])
     shared = np.repeat(counts > 1, counts)
     owner, column = owner[shared], np.cumsum(new[shared]) - 1
-    common = np.zeros((k, k), np.float32)
+    common, product = np.zeros((k, k), np.float32), np.empty((k, k), np.float32)
     width = 512
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [low, low + width])
         has = np.zeros((k, width), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
-        common += has @ has.T
+        np.matmul(has, has.T, out=product)
+        common += product
     root = np.full(k, -1)
     for i in range(k):
         if root[i] < 0:
@@ -202,6 +203,8 @@ def _compare_cells(percent: int):
                 sets.append(np.frombuffer(values, np.uint64))
         if sets:
             yield links()
+        ids, sets = [], []
+        release_memory()
     return compare
 
 

@@ -6,6 +6,7 @@ vectorised loops and not in Python per word. Hashes are 64-bit and the same on e
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 2 << 20
+# The C library's own way to return free memory, where it has one.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -46,8 +49,15 @@ def powers(n: int, base: int) -> np.ndarray:
     return _powers(max(PIECE_BYTES, 1 << max(n - 1, 1).bit_length()), base)[:n]
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of consecutive texts of about ``PIECE_BYTES``: first index, bytes, offsets. Null counts as empty."""
+def release_memory() -> None:
+    """Give memory that was freed back to the system. Workers outlive their tasks; what they hold in reserve is missing elsewhere."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of consecutive texts of about ``piece_bytes``: first index, bytes, offsets. Null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if len(texts) == 0:
@@ -58,12 +68,11 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + piece_bytes, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
-    # Workers outlive their tasks; memory that Arrow holds in reserve would be missing elsewhere.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:

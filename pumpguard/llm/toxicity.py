@@ -21,6 +21,8 @@ ORDERS = (4, 5)
 MAX_LABELLED = 20_000
 MAX_FEATURES = 5_000
 _FILTER_BITS = 20
+# Texts whose n-grams a task holds at once; each byte takes about a hundred while they are told apart.
+_PIECE_BYTES = 256 << 10
 
 
 class ToxicityModel(NamedTuple):
@@ -55,7 +57,7 @@ def _present(column: pa.Array, orders: tuple[int, ...], known: np.ndarray | None
     if known is not None:
         maybe = np.zeros(1 << _FILTER_BITS, bool)
         maybe[mix(known) >> np.uint64(64 - _FILTER_BITS)] = True
-    for start, data, offsets in pieces(column):
+    for start, data, offsets in pieces(column, _PIECE_BYTES):
         owners, grams = [], []
         for gram, owner in _grams(data, offsets, orders) if len(data) else ():
             if known is not None:
