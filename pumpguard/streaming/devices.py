@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pumpguard.functions.encoding import map_category
 from pumpguard.streaming.ingest import _drive, landed_stream
-from pumpguard.streaming.upsert import read_table, staging_dir, table_exists, upsert
+from pumpguard.streaming.upsert import read_table, table_at, upsert
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +35,14 @@ def run_device_watch(spark: SparkSession, landing: str, table: str, checkpoint:
         seen = (batch.where(F.col("device_type").isNotNull())
                 .groupBy(*SEEN_KEY).agg(F.min("ingested_at").alias("first_landed")))
         pairs = seen.select("split", "device_type").distinct()
-        if table_exists(spark, table):
+        if table_at(spark, table).version():
             before = read_table(spark, table).select("split", "device_type").distinct()
             pairs = pairs.join(before, ["split", "device_type"], "left_anti")
         for r in pairs.where(map_category("device_type").isNull()).collect():
             log.warning("new unknown device code %r in %s (batch %d)", r["device_type"], r["split"], batch_id)
             if alerts is not None:
                 alerts.append((r["split"], r["device_type"], batch_id))
-        upsert(seen, table, staging_dir(checkpoint, "devices", batch_id), ["device_type"], _merge_seen, buckets=16)
+        upsert(seen, table, ["device_type"], _merge_seen, buckets=16)
         done["n"] += 1
 
     q = (landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each)
