@@ -94,10 +94,11 @@ def check_test_coverage(test_samples: DataFrame, fold_avg: DataFrame,
 
 def test_family_scores(cur: DataFrame, test_samples: DataFrame,
                        family_runs: Mapping[str, Sequence[int]] = FAMILY_RUNS,
-                       families: Sequence[str] = tuple(FAMILY_WEIGHTS)) -> DataFrame:
-    """(sample_file, one column per family) for every test sample, after the coverage check."""
+                       families: Sequence[str] = tuple(FAMILY_WEIGHTS), check: bool = True) -> DataFrame:
+    """(sample_file, one column per family) for every test sample; ``check`` their coverage unless that is done."""
     fa = fold_average(cur)
-    check_test_coverage(test_samples, fa, family_runs)
+    if check:
+        check_test_coverage(test_samples, fa, family_runs)
     fam = seed_average(fa.withColumn("split", F.lit("test")), family_runs, check=False)
     return test_samples.join(family_matrix(fam, families), KEY, "left")
 
@@ -172,3 +173,12 @@ def run_completeness(cur: DataFrame, val_expected: DataFrame, test_expected: Dat
     complete = (F.col("missing") == 0) & (F.col("extra") == 0) & (F.col("bad_folds") == 0)
     return out.select("family", "run", "split", "written_at", "expected", "covered", "missing", "extra",
                       "bad_folds", complete.alias("complete"))
+
+
+def check_complete(coverage: DataFrame) -> None:
+    """Fail if ``run_completeness`` found a run without exactly the expected samples and folds."""
+    # Two rows for each run at most.
+    short = coverage.where(~F.col("complete")).orderBy("family", "run", "split").collect()
+    if short:
+        listed = "; ".join(f"{r.family} {r.run} {r.split}: {r.missing} missing, {r.extra} extra, {r.bad_folds} with wrong folds" for r in short)
+        raise IncompleteRunsError(f"incomplete runs: {listed}")

@@ -61,8 +61,9 @@ def seed_average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test scores of the three families side by side, keyed by sample."""
-    return sc.test_family_scores(_current(spark, data_dir), test_samples(spark, data_dir))
+    """Test scores of the three families side by side, keyed by sample; fails if any run is incomplete."""
+    sc.check_complete(run_completeness_check(spark, data_dir))
+    return sc.test_family_scores(_current(spark, data_dir), test_samples(spark, data_dir), check=False)
 
 
 def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:

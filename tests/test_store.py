@@ -1,15 +1,19 @@
 import tempfile
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pumpguard.operators import metrics as mt
 from pumpguard.operators import scores as sc
+from pumpguard.plans import ensemble
 from pumpguard.plans import evaluation as ev
+from pumpguard.presets import FAMILY_RUNS
 from pumpguard.sources import tables
 from pumpguard.sources.predictions import publish_scores, read_current_store, read_runs, read_store
 from pumpguard.sources.sinks import write_csv
+from pumpguard.sources.snapshots import SnapshotTable
 
 
 def test_publish_is_idempotent_and_latest_wins(spark, sf_dir):
@@ -41,6 +45,33 @@ def test_publish_is_idempotent_and_latest_wins(spark, sf_dir):
         pass
 
 
+def test_store_is_partitioned_by_family_run_and_split(spark, sf_dir):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    publish_scores(tables.run_scores(spark, sf_dir), store)
+    kept = SnapshotTable(spark, store, ["family", "run", "split"]).current_folders()
+    assert set(kept) == {f"family={f}/run={r}/split={s}" for f, runs in FAMILY_RUNS.items() for r in runs for s in ("val", "test")}
+
+
+@pytest.mark.parametrize("damage,kind", [
+    ("not (family = 'rf' and run = 2 and split = 'val' and sample_file = '{0}')", "1 missing"),
+    ("not (family = 'gbt' and run = 1 and split = 'test' and fold = 3)", "wrong folds")])
+def test_incomplete_runs_stop_the_ensemble(spark, tiny_dir, monkeypatch, damage, kind):
+    scores = tables.run_scores(spark, tiny_dir)
+    some = scores.where("split = 'val'").agg(F.min("sample_file")).first()[0]
+    monkeypatch.setattr(tables, "run_scores", lambda *_: scores.where(damage.format(some)))
+    with pytest.raises(sc.IncompleteRunsError, match=kind):
+        ensemble.blend_submission(spark, tiny_dir)
+
+
+def test_extra_samples_stop_the_ensemble(spark, tiny_dir, monkeypatch):
+    scores = tables.run_scores(spark, tiny_dir)
+    extra = scores.where("family = 'rf' and run = 1 and split = 'val'").limit(1).withColumn("sample_file", F.lit("unknown.csv"))
+    latest = scores.where("family = 'rf' and run = 1").agg(F.max("written_at")).first()[0]
+    monkeypatch.setattr(tables, "run_scores", lambda *_: scores.unionByName(extra.withColumn("written_at", F.lit(latest))))
+    with pytest.raises(sc.IncompleteRunsError, match="1 extra"):
+        ensemble.blend_submission(spark, tiny_dir)
+
+
 def test_auc_matches_mllib(spark, sf_dir):
     val = ev.val_labelled(spark, sf_dir).where((F.col("family") == "gbt") & (F.col("run") == 1))
     mine = mt.auc(val, ["family", "run"]).first()["auc"]
