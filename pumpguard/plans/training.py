@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pumpguard.models.boosted_trees import BoostSettings
 from pumpguard.models.kfold import FoldResult, assemble, fit_fold, random_forest
 from pumpguard.models.shared_boosting import FoldModel, binned_table, boost, fit_features, fold_scores
+from pumpguard.models.stored import store_models
 from pumpguard.operators import metrics as mt
 from pumpguard.operators.encoding import feature_sets, machine_ids, stratified_folds, with_indicators
 from pumpguard.plans.encodings import modelling_rows
@@ -190,6 +191,12 @@ def kfold_depthwise_gbt(spark: SparkSession, data_dir: str, store: str | None =
     return _finish(spark, data_dir, runs, store)
 
 
+def store_warning_models(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Train the five fold models of the first forest run and keep them at ``path``, for scoring in operation."""
+    run = run_family(stored_rows(modelling_rows(spark, data_dir)), RF_RUNS[:1], "onehot", {}, forest)[0]
+    store_models(spark, [f.model for f in run.folds], path)
+
+
 def logistic_regression(_fold: int) -> Estimator:
     return LogisticRegression(maxIter=100, regParam=0.01)
 

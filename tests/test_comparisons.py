@@ -1,8 +1,10 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from pumpguard.operators.drift import distribution_gaps
 from pumpguard.operators.encoding import grouped_folds
 from pumpguard.plans import comparisons
 from pumpguard.plans.encodings import labelled_samples
@@ -39,3 +41,31 @@ def test_settings_search_marks_the_best(spark, tiny_dir):
     assert out.best.sum() == 1 and out[out.best].micro_f1.iloc[0] == out.micro_f1.max()
     with pytest.raises(TypeError):
         comparisons.boosting_settings_search(spark, tiny_dir, [{"num_leaves": 3}])
+
+
+def _largest_gap(a, b):
+    if not a or not b:
+        return None
+    points = sorted(set(a) | set(b))
+    # A point whose next one differs by rounding alone is no place to compare.
+    points = [x for x, y in zip(points, [*points[1:], None]) if y is None or abs(x - y) > 1e-9 * max(abs(x), abs(y))]
+    return max(abs(sum(v <= x for v in a) / len(a) - sum(v <= x for v in b) / len(b)) for x in points)
+
+
+def test_distribution_gaps_equal_brute_force(spark):
+    rng = random.Random(2)
+    value = lambda k: rng.choice([None, float("nan"), 0.1 + 0.2, 0.3, -0.0, 0.0, *range(k)])
+    rows = [(rng.random() < 0.6, value(3), rng.gauss(0, 1), float(i % 2), None, i) for i in range(500)]
+    rows = [(s, a, b + (0.5 if s else 0), c, 1.0 if s else None, i) for s, a, b, c, _, i in rows]
+    table = spark.createDataFrame([(s, float(a) if a is not None else None, *r) for s, a, *r in rows], "s boolean, a double, b double, c double, d double, e int")
+    got = {r.feature: (r.n_first, r.n_rest, r.gap) for r in distribution_gaps(table.repartition(9), ["a", "b", "c", "d", "e"], F.col("s")).collect()}
+    for k, name in enumerate("abcde", 1):
+        parts = [[r[k] + 0.0 for r in rows if r[0] == side and r[k] is not None and r[k] == r[k]] for side in (True, False)]
+        want = _largest_gap(*parts)
+        assert got[name][:2] == tuple(map(len, parts))
+        assert got[name][2] == want if want is None else abs(got[name][2] - want) < 1e-12
+
+
+def test_feature_drift_covers_every_feature(spark, tiny_dir):
+    out = comparisons.feature_drift(spark, tiny_dir).toPandas()
+    assert len(out) == out.feature.nunique() == 35 and out.distance.dropna().between(0, 1).all()
