@@ -1,8 +1,9 @@
 """Find credentials in texts: by fixed patterns, and by formats learned from what these find.
 
 Learning follows grammar inference: the credentials of a kind form a prefix tree with counts, and states of the tree whose
-futures differ no more than chance allows are merged, until a small probabilistic automaton is left. Other tokens count
-as secrets when an automaton finds them about as likely as the credentials that it was learned from.
+futures differ no more than chance allows are merged, until a small probabilistic automaton is left. Another token counts
+as a secret when an automaton finds it as likely as the credentials it was learned from, neither less nor more (a row of
+digits is likelier than any real hex key), and likelier than an automaton of ordinary tokens does.
 """
 
 from __future__ import annotations
@@ -12,11 +13,9 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpguard.llm.work_tables import WorkTables
-
 KINDS = ("assign", "access", "hex", "format")
 MAX_EXAMPLES = 1000
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -71,7 +70,7 @@ class FormatAutomaton:
             self.end[state] += 1
         self._merge_states()
         scores = sorted(self.score(e) for e in examples)
-        self.threshold = scores[len(scores) // 20]
+        self.threshold, self.highest = scores[len(scores) // 20], scores[-1 - len(scores) // 100]
 
     def _merge_states(self) -> None:
         settled = [0]
@@ -129,11 +128,16 @@ class FormatAutomaton:
         return (total + math.log(self.end[state] / self.arrive[state])) / (len(text) + 1) if self.end[state] else -math.inf
 
 
-def _judge(automata: list[FormatAutomaton]):
+def is_secret(token: str, automata: list[FormatAutomaton], ordinary: FormatAutomaton | None) -> bool:
+    """Whether a token has one of the learned formats rather than that of an ``ordinary`` one."""
+    usual = ordinary.score(token) if ordinary else -math.inf
+    return any(a.threshold <= score <= a.highest and score > usual for a, score in ((a, a.score(token)) for a in automata))
+
+
+def _judge(automata: list[FormatAutomaton], ordinary: FormatAutomaton | None):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [[f for f in found if f["kind"] != "format" or any(a.score(f["value"]) >= a.threshold for a in automata)]
-                    for found in batch.column("found").to_pylist()]
+        for batch in _scan(batches):
+            kept = [[f for f in found if f["kind"] != "format" or is_secret(f["value"], automata, ordinary)] for found in batch.column("found").to_pylist()]
             for found in kept:
                 found.sort(key=lambda f: (f["begins"], KINDS.index(f["kind"])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, _FOUND)], names=["doc_id", "secrets"])
@@ -146,17 +150,17 @@ def find_secrets(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame
     Positions count characters; ``ends`` is exclusive. Kinds are ``assign`` (a password, secret, token or key that is given a value of
     eight or more characters), ``access`` (cloud access keys), ``hex`` (32 or more lower-case hex digits) and ``format`` (tokens of 16
     or more characters that look like one of the others). Formats are learned from at most ``max_examples``
-    different values of a kind, chosen by hash; a kind with fewer than 20 is not learned. Null texts count as empty.
-    Every row gives one row; other columns are ignored.
+    different values of a kind, chosen by hash; a kind with fewer than 20 teaches nothing, as states can't be told apart by so few.
+    Null texts count as empty. Every row gives one row; other columns are ignored. The texts are scanned once to learn and once to judge,
+    so that no table of credentials is ever written.
     """
-    tables = WorkTables(docs.sparkSession, "secret-scan")
-    found = tables.write(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scan, "doc_id long, found array<struct<kind:string,begins:int,ends:int,value:string>>"))
-    values = found.select(F.explode("found").alias("f")).select("f.kind", "f.value")
-    automata = []
-    for kind in KINDS[:-1]:
-        examples = values.where(F.col("kind") == kind).select("value").distinct().orderBy(F.xxhash64("value"), "value").limit(max_examples)
-        examples = [r.value[:200] for r in examples.collect()]
-        if len(examples) >= 20:
-            automata.append(FormatAutomaton(examples))
-    return found.mapInArrow(_judge(automata), "doc_id long, secrets array<struct<kind:string,begins:int,ends:int,value:string>>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    values = texts.mapInArrow(_scan, "doc_id long, found array<struct<kind:string,begins:int,ends:int,value:string>>") \
+        .select(F.inline("found")).groupBy("kind", "value").agg(F.xxhash64("value").alias("draw"))
+    first = values.withColumn("at", F.row_number().over(Window.partitionBy("kind").orderBy("draw", "value"))).where(F.col("at") <= max_examples)
+    examples: dict[str, list[str]] = {}
+    for row in first.collect():
+        examples.setdefault(row.kind, []).append(row.value)
+    learned = {kind: FormatAutomaton(own) for kind, own in sorted(examples.items()) if len(own) >= 20}
+    ordinary = learned.pop("format", None)
+    return texts.mapInArrow(_judge(list(learned.values()), ordinary), "doc_id long, secrets array<struct<kind:string,begins:int,ends:int,value:string>>")

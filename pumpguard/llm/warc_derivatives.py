@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import html
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urljoin
@@ -14,47 +12,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|\Z)|<(/?[a-z][a-z0-9]*)(?>"[^"]*"|'[^']*'|[^>"'])*>|<[!?/][^>]*>""",
-                     re.I | re.S)
-_INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LINK = re.compile(r"""<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+from pumpguard.llm.html_text import one_line, read_page
+
 _NAMES = ("record_id", "refers_to", "record_type", "target_uri", "date", "content_type", "block_digest", "source_digest",
           "content", "record")
 
 
-def plain_text(page: str) -> str:
-    """The visible text of an HTML page, one line for each block."""
-    text = _MARKUP.sub(lambda m: "" if m[2] and m[2].strip("/").lower() in _INLINE else "\n", page)
-    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
-
-
 def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _one_line(text: str) -> str:
-    return " ".join(html.unescape(text).split())
-
-
 def _derived(row: dict) -> Iterator[tuple]:
     page, uri = row["payload"] or "", row["target_uri"] or ""
     source = row["payload_digest"] or _digest(page.encode())
-    title = _TITLE.search(page)
-    fields = [("title", _one_line(title[1]))] if title else []
-    fields += [("source-header", _one_line(h)) for h in (row["http_headers"] or "").splitlines() if h.strip()]
-    for link in _LINK.finditer(page):
-        target = _one_line(link[1] or link[2] or link[3] or "")
+    text, title, links = read_page(page)
+    fields = [("title", title)] if title is not None else []
+    fields += [("source-header", one_line(h)) for h in (row["http_headers"] or "").splitlines() if h.strip()]
+    for target in links:
         try:
             fields.append(("outlink", urljoin(uri, target)))
         except ValueError:  # not a valid address; kept as the page has it
             fields.append(("outlink", target))
     described = "".join(f"{k}: {v}\r\n" for k, v in fields)
-    for kind, mime, content in (("metadata", "application/warc-fields", described), ("conversion", "text/plain", plain_text(page))):
+    for kind, mime, content in (("metadata", "application/warc-fields", described), ("conversion", "text/plain", text)):
         block = content.encode()
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {row["record_id"]}')}>"
-        headers = {"WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": row["record_id"], "WARC-Target-URI": _one_line(uri),
+        headers = {"WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": row["record_id"], "WARC-Target-URI": one_line(uri),
                    "WARC-Date": row["date"], "WARC-Block-Digest": _digest(block), "WARC-Source-Payload-Digest": source,
                    "Content-Type": mime, "Content-Length": len(block)}
         head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None) + "\r\n"

@@ -130,3 +130,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert got[1000] == got[1001] < 0.3 and got[1002] < 0.3
     untaught = toxicity.fit(docs, labels.where("false"))
     assert {r.toxicity for r in toxicity.score(docs, untaught).collect()} == {0.5}
+
+
+def test_learned_formats_find_planted_keys_and_no_numbers(spark):
+    # Credentials and numbers made up for the test: 300 keys with a keyword teach the format of 150 that stand alone.
+    key = lambda i: hashlib.md5(f"planted {i}".encode()).hexdigest()[:24]
+    number = lambda i: str(int(hashlib.md5(f"number {i}".encode()).hexdigest(), 16))[:16 + i % 9]
+    words = ["internationalisation", "www.example.org/a/page", "2024-01-01T00:00:00", "----------------", "some_long_variable_name", "responsibilities"]
+    rows = [(i, f"token={key(i)} and text", 0.0) for i in range(300)]
+    rows += [(1000 + i, f"see {key(1000 + i)} here", 0.0) for i in range(150)]
+    rows += [(2000 + i, f"order {number(i)} of {words[i % 6]}{'s' * (i % 5)} x", 0.0) for i in range(600)]
+    found = {r.doc_id for r in find_secrets(spark.createDataFrame(rows, DOCS)).collect() if any(s.kind == "format" for s in r.secrets)}
+    caught = sum(1000 <= d < 2000 for d in found)
+    assert caught / 150 >= 0.8 and caught / len(found) >= 0.95
+    assert not any(s.isdigit() for d in found if d >= 2000 for s in rows[d - 2000 + 450][1].split())

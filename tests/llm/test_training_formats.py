@@ -9,7 +9,8 @@ import corpus_pipeline
 from pumpguard.llm.byte_bpe import read_ranks
 from pumpguard.llm.packing import best_fit_decreasing, packed_rows
 from pumpguard.llm.preferences import PATTERN, preference_rows
-from pumpguard.llm.warc_derivatives import derivative_records, plain_text
+from pumpguard.llm.html_text import read_page
+from pumpguard.llm.warc_derivatives import derivative_records
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -68,7 +69,7 @@ def test_derived_records_link_back(spark):
     docs = spark.createDataFrame(rows, "record_id string, target_uri string, date string, http_headers string, payload string, payload_digest string, record int")
     got = derivative_records(docs).collect()
     meta, text = (next(r for r in got if r.refers_to and r.record_type == kind) for kind in ("metadata", "conversion"))
-    assert text.content == "One bold word\non" == plain_text(page)
+    assert text.content == "One bold word\non" == read_page(page).text
     assert "title: A & B\r\n" in meta.content and "outlink: http://x.org/next\r\n" in meta.content and "source-header: Server: s" in meta.content
     head, _, block = bytes(text.record).partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: <urn:uuid:1>" in head and f"Content-Length: {len(text.content)}".encode() in head
