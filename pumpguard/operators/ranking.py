@@ -44,6 +44,23 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], group_cols: Sequ
         .drop("_pid", "_local", "_first", "_offset")
 
 
+def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], amount: str, out: str) -> DataFrame:
+    """Add the sum of ``amount`` over a group's earlier rows; ``group_cols + order_cols`` must identify rows uniquely.
+
+    Each task sums up its own range of the order, and the totals of earlier ranges are added.
+    """
+    cols = [*group_cols, *order_cols]
+    # Which task holds a row depends on the run, so it is settled by writing.
+    parted = materialize(df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id()), "row_ranges")
+    inside = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group) range: bounded by partitions plus groups.
+    offsets = parted.groupBy("_pid", *group_cols).agg(F.sum(amount).alias("_all")) \
+        .withColumn("_offset", F.coalesce(F.sum("_all").over(earlier), F.lit(0))).drop("_all")
+    return parted.withColumn(out, F.coalesce(F.sum(amount).over(inside), F.lit(0))).join(F.broadcast(offsets), ["_pid", *group_cols]) \
+        .withColumn(out, F.col(out) + F.col("_offset")).drop("_pid", "_offset")
+
+
 def dense_ids(keys: DataFrame, key_col: str, out: str = "id") -> DataFrame:
     """Give each distinct value of ``key_col`` its 0-based position in code-point order."""
     distinct = keys.select(key_col).distinct()

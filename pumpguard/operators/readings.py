@@ -53,14 +53,21 @@ def sensor_long(clean: DataFrame, sensors: Sequence[str], keys: Sequence[str] =
     return long
 
 
-def head_rows(clean: DataFrame, n: int, order: Sequence[str] = (KEY, "row_no"),
-              by: str = "split") -> DataFrame:
-    """The first ``n`` rows of each ``by`` group in ``order``; smaller groups are kept whole.
+def head_rows(clean: DataFrame, n: int, by: str = "split") -> DataFrame:
+    """The first ``n`` readings of each ``by`` group in the order of sample and file position; smaller groups are kept whole.
 
-    Ranking is distributed: rows are numbered within a range of the ordering and offset by
-    the counts of earlier ranges, so no group is collected in one task.
+    Running totals of the samples' sizes tell in which sample a group's cut lies. The cut then is a plain filter on the
+    readings, which are neither sorted nor moved.
     """
-    from pumpguard.operators.ranking import global_row_number
-
-    numbered = global_row_number(clean, order_cols=order, group_cols=(by,), out="_pos")
-    return numbered.where(F.col("_pos") <= n).drop("_pos")
+    from pumpguard.operators.ranking import running_total
+
+    sizes = clean.groupBy(by, KEY).agg(F.count("*").alias("_size"))
+    totals = running_total(sizes, [by], [KEY], "_size", "_before")
+    # At most one sample for each group.
+    cuts = totals.where((F.col("_before") < n) & (F.col("_before") + F.col("_size") >= n)).collect()
+    kept = ~F.col(by).isin([c[by] for c in cuts])
+    for cut in cuts:
+        own = F.col(by) == cut[by]
+        last = clean.where(own & (F.col(KEY) == cut[KEY])).select("row_no").orderBy("row_no").limit(n - cut["_before"]).agg(F.max("row_no")).first()[0]
+        kept = kept | (own & ((F.col(KEY) < cut[KEY]) | ((F.col(KEY) == cut[KEY]) & (F.col("row_no") <= last))))
+    return clean.where(kept)

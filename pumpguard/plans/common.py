@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpguard.operators.features import sample_features
-from pumpguard.operators.readings import clean_readings
+from pumpguard.operators.readings import READING_COLUMNS, clean_readings
+from pumpguard.session import materialize
 from pumpguard.sources import tables
 
 
@@ -14,9 +15,14 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(tables.readings(spark, data_dir))
 
 
+def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean readings, written once for jobs that read them several times, so that they are deduplicated once."""
+    return materialize(clean(spark, data_dir).select(*READING_COLUMNS), "clean_readings")
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled per-sample feature table of both splits."""
-    return sample_features(clean(spark, data_dir))
+    return sample_features(stored_readings(spark, data_dir))
 
 
 # Reference SQL (DuckDB, over views named after the tables) of the clean readings:
