@@ -131,3 +131,24 @@ def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: st
         *bracket_counts(v, F.col("_lo"), F.col("_hi")))
     checked = stats.join(counted, g, "left").fillna(0, ["_below", "_inside"])
     return pick_ranks(present, checked, g, value_col, ranks)
+
+
+def kth_smallest(values: DataFrame, value_col: str, k: int, buckets: int = 4096) -> float | None:
+    """The ``k``-th smallest value of a whole table, counted from 1; None if it has fewer. Nulls don't count.
+
+    Each pass counts the values of the range that holds the answer in equal buckets, and goes on inside the right one until all its
+    values are equal. At most ``buckets`` rows come back from a pass; nothing is sorted or shuffled by a constant key.
+    """
+    v = F.col(value_col)
+    low, high, n = values.agg(F.min(v), F.max(v), F.count(v)).first()
+    if not 1 <= k <= n:
+        return None
+    while low < high:
+        place = F.least(F.floor((v - F.lit(low)) / (high - low) * buckets), F.lit(buckets - 1))
+        counts = values.where(v.between(low, high)).groupBy(place.alias("_bucket")).agg(F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high"))
+        for row in sorted(counts.collect(), key=lambda r: r["_bucket"]):
+            if k <= row["n"]:
+                low, high = row["low"], row["high"]
+                break
+            k -= row["n"]
+    return low

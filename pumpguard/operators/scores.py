@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpguard.operators.ranking import order_statistics
+from pumpguard.operators.ranking import kth_smallest
 from pumpguard.presets import FAMILY_RUNS, FAMILY_WEIGHTS, KEY, N_FOLDS
 
 SCORE_KEY = ["family", "run", "split", KEY, "fold"]
@@ -126,16 +126,9 @@ def target_positives(test_count: int, target: int, target_total: int) -> int:
 def threshold_for_count(scored: DataFrame, score_col: str, n_positive: int, total: int) -> float | None:
     """The (N+1)-th largest score, so that at most N rows are strictly above it.
 
-    Exact and distributed: the rank is the (T - N)-th smallest, found by
-    ``order_statistics`` over a single constant group. None when N >= T.
+    That is the (T - N)-th smallest of the T scores. None when N >= T. ``scored`` is read several times, so it should be a stored table.
     """
-    if n_positive >= total:
-        return None
-    k = total - n_positive
-    st = order_statistics(scored.select(F.lit(0).alias("_all"), F.col(score_col)), ["_all"], score_col,
-                          {"_t": F.lit(k)}, fraction=k / total)
-    row = st.select("_t").first()
-    return None if row is None else row["_t"]
+    return None if n_positive >= total else kth_smallest(scored, score_col, total - n_positive)
 
 
 def run_completeness(cur: DataFrame, val_expected: DataFrame, test_expected: DataFrame,

@@ -12,7 +12,7 @@ from pumpguard.operators import scores as sc
 from pumpguard.operators.features import distinct_labels
 from pumpguard.presets import (FAMILY_WEIGHTS, KEY, SUBMISSION_THRESHOLD, TARGET_POSITIVES,
                                TARGET_TEST_SAMPLES)
-from pumpguard.session import new_work_dir
+from pumpguard.session import materialize, new_work_dir
 from pumpguard.sources import tables
 from pumpguard.sources.predictions import publish_scores, read_current_store
 from pumpguard.sources.sinks import write_csv
@@ -134,7 +134,7 @@ def compare_prior_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_threshold(spark: SparkSession, data_dir: str):
-    blended = blended_scores(spark, data_dir)
+    blended = materialize(blended_scores(spark, data_dir), "blended_scores")
     total = blended.count()
     target = sc.target_positives(total, TARGET_POSITIVES, TARGET_TEST_SAMPLES)
     return blended, total, target, sc.threshold_for_count(blended, "blend", target, total)
@@ -158,7 +158,7 @@ def count_targeted_submission(spark: SparkSession, data_dir: str, out_dir: str |
 
 def approx_threshold_for_positive_count(spark: SparkSession, data_dir: str, accuracy: int = 100000) -> DataFrame:
     """A sketch quantile of the blend giving about the target count of positives."""
-    blended = blended_scores(spark, data_dir)
+    blended = materialize(blended_scores(spark, data_dir), "blended_scores")
     total = blended.count()
     target = sc.target_positives(total, TARGET_POSITIVES, TARGET_TEST_SAMPLES)
     frac = 1.0 - target / total if total else 0.5

@@ -244,6 +244,7 @@ def raw_to_submission(spark: SparkSession, data_dir: str, threshold: float | Non
     report_oof_f1(spark, data_dir, stored)
     blended = sc.test_family_scores(stored, test_samples(spark, data_dir)).select(KEY, sc.blend().alias("blend"))
     if target_positives is not None:
+        blended = materialize(blended, "blended_scores")
         total = blended.count()
         threshold = sc.threshold_for_count(blended, "blend", target_positives, total)
     sub = blended.select(KEY, sc.threshold_label(F.col("blend"), F.lit(threshold).cast("double")).alias("label"))

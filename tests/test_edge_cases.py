@@ -12,7 +12,7 @@ from pumpguard.operators import metrics as mt
 from pumpguard.operators import scores as sc
 from pumpguard.operators.features import sample_features
 from pumpguard.operators.profile import extended_profile
-from pumpguard.operators.ranking import global_row_number, order_statistics
+from pumpguard.operators.ranking import global_row_number, kth_smallest, order_statistics
 from pumpguard.plans.evaluation import fold_stability, machines_over_folds, val_labelled
 from pumpguard.sources.tables import READINGS_SCHEMA
 
@@ -186,3 +186,12 @@ def test_machines_over_folds(spark):
     machines = spark.createDataFrame([("a", 0, "x"), ("b", 0, "x"), ("c", 0, "x"), ("d", 1, "nan")],
                                      "sample_file string, machine_id long, machine_key string")
     assert [tuple(r) for r in machines_over_folds(scores, machines).collect()] == [("gbt", 1, 0, "x", 3, 2)]
+
+
+def test_kth_smallest_equals_sorting(spark):
+    rng = random.Random(4)
+    values = [rng.choice([0.25, 1e-300, -1e9, rng.random(), rng.random() / 1e12]) for _ in range(300)]
+    table = spark.createDataFrame([(v,) for v in values + [None] * 5], "v double").cache()
+    for k in (1, 2, 77, 150, 299, 300):
+        assert kth_smallest(table, "v", k, buckets=8) == sorted(values)[k - 1]
+    assert kth_smallest(table, "v", 301) is None and kth_smallest(table.where("v is null"), "v", 1) is None
