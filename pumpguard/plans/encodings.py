@@ -9,6 +9,7 @@ from pumpguard.operators.encoding import feature_array, feature_sets, machine_id
 from pumpguard.operators.encoding import stratified_folds, with_indicators
 from pumpguard.operators.features import attach_labels
 from pumpguard.plans.common import CLEAN_READINGS_SQL, FEATURES_SQL, LABELS_SQL, features
+from pumpguard.plans.ensemble import labelled_train_samples
 from pumpguard.presets import KEY, SPLIT_SEEDS
 from pumpguard.sources import tables
 
@@ -49,14 +50,9 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("feature_set", "split", KEY, "features", "label")
 
 
-def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct training samples of the readings with their label."""
-    return modelling_rows(spark, data_dir).where(F.col("split") == "train").select(KEY, "label")
-
-
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-stratified folds of the labelled training samples for each preset split seed."""
-    return stratified_folds(labelled_samples(spark, data_dir), SPLIT_SEEDS)
+    return stratified_folds(labelled_train_samples(spark, data_dir), SPLIT_SEEDS)
 
 
 # Reference SQL (DuckDB) of the machine ids: Python-style shortest doubles, code-point ranks.

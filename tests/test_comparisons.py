@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pumpguard.operators.drift import distribution_gaps
 from pumpguard.operators.encoding import grouped_folds
 from pumpguard.plans import comparisons
-from pumpguard.plans.encodings import labelled_samples
+from pumpguard.plans.ensemble import labelled_train_samples
 
 
 @pytest.mark.parametrize("sizes", [[50, 1, 1, 1], [3] * 17, [9, 8, 7, 7, 5, 5, 5, 4, 2, 2, 1, 1, 1], [4]])
@@ -27,7 +27,7 @@ def test_grouped_folds_are_balanced(spark, sizes):
 
 def test_machines_stay_within_a_fold(spark, tiny_dir):
     out = comparisons.machine_grouped_validation(spark, tiny_dir).toPandas()
-    samples = sorted(r[0] for r in labelled_samples(spark, tiny_dir).select("sample_file").collect())
+    samples = sorted(r[0] for r in labelled_train_samples(spark, tiny_dir).select("sample_file").collect())
     for _, part in out.groupby("scheme"):
         assert sorted(part.sample_file) == samples
     assert set(out.scheme) == {"stratified", "grouped"} and out.prob.between(0, 1).all() and out.fold.between(1, 5).all()
@@ -37,7 +37,7 @@ def test_machines_stay_within_a_fold(spark, tiny_dir):
 def test_settings_search_marks_the_best(spark, tiny_dir):
     out = comparisons.boosting_settings_search(spark, tiny_dir, [{"max_depth": 2, "max_rounds": 20}, {"learning_rate": 0.2, "max_rounds": 20}]).toPandas()
     assert list(out.max_depth) == [2, 6] and list(out.min_leaf_rows) == [20, 20]
-    assert (out["rows"] == labelled_samples(spark, tiny_dir).count()).all()
+    assert (out["rows"] == labelled_train_samples(spark, tiny_dir).count()).all()
     assert out.best.sum() == 1 and out[out.best].micro_f1.iloc[0] == out.micro_f1.max()
     with pytest.raises(TypeError):
         comparisons.boosting_settings_search(spark, tiny_dir, [{"num_leaves": 3}])

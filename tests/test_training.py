@@ -26,8 +26,8 @@ def test_kfold_classifier_scores_every_row_once(spark, sf_dir):
     out = tr.kfold_any_classifier(spark, sf_dir).toPandas()
     val = out[out.split == "val"]
     test = out[out.split == "test"]
-    from pumpguard.plans.encodings import labelled_samples
-    lab = labelled_samples(spark, sf_dir).toPandas()
+    from pumpguard.plans.ensemble import labelled_train_samples
+    lab = labelled_train_samples(spark, sf_dir).toPandas()
     assert sorted(val.sample_file) == sorted(lab.sample_file)
     assert test.sample_file.is_unique and val.sample_file.is_unique
     assert ((out.prob >= 0) & (out.prob <= 1)).all()
@@ -49,9 +49,9 @@ def test_forest_family_on_tiny_data(spark, tiny_dir):
     fam = tr.run_family(rows, [RunSpec("rf", 1, 8888, 8888, {"num_trees": 20})], "onehot", {}, tr.forest)
     stored = tr.store_runs(spark, fam, f"{work}/scores")
     counts = {r["split"]: r["count"] for r in stored.groupBy("split").count().collect()}
-    from pumpguard.plans.encodings import labelled_samples
+    from pumpguard.plans.ensemble import labelled_train_samples
     from pumpguard.plans.ensemble import test_samples
-    assert counts["val"] == labelled_samples(spark, tiny_dir).count()
+    assert counts["val"] == labelled_train_samples(spark, tiny_dir).count()
     assert counts["test"] == 5 * test_samples(spark, tiny_dir).count()
     out = tr.run_outputs(stored)
     assert out.where((F.col("prob") < 0) | (F.col("prob") > 1)).count() == 0
@@ -81,9 +81,9 @@ def test_unknown_settings_are_rejected():
 
 def _checked_outputs(spark, data_dir, out, runs):
     """Every run scores each labelled training and each test sample once."""
-    from pumpguard.plans.encodings import labelled_samples
+    from pumpguard.plans.ensemble import labelled_train_samples
     from pumpguard.plans.ensemble import test_samples
-    want = {"val": sorted(r[0] for r in labelled_samples(spark, data_dir).select("sample_file").collect()),
+    want = {"val": sorted(r[0] for r in labelled_train_samples(spark, data_dir).select("sample_file").collect()),
             "test": sorted(r[0] for r in test_samples(spark, data_dir).select("sample_file").collect())}
     out = out.toPandas()
     assert set(out.family + out.run.astype(str)) == runs and out.prob.between(0, 1).all()
