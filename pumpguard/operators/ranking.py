@@ -67,70 +67,45 @@ def dense_ids(keys: DataFrame, key_col: str, out: str = "id") -> DataFrame:
     return global_row_number(distinct, [key_col], out=out).withColumn(out, F.col(out) - 1)
 
 
-def bracket_quantiles(v: Column, fraction: float, accuracy: int = 10000) -> Column:
-    """Aggregate: sketch quantiles just below and above ``fraction`` (an array of two)."""
-    eps = 1.0 / accuracy
-    return F.percentile_approx(v, [max(0.0, fraction - 4 * eps), min(1.0, fraction + 4 * eps)], accuracy)
+def ranked_values(values: DataFrame, group_cols: Sequence[str], value_col: str = "value") -> DataFrame:
+    """Every distinct value of every group once, with its place among the group's values.
 
+    Columns: ``group_cols``, the value, ``copies`` (rows that hold it), ``through`` (values up to and including it) and, equal
+    throughout a group, ``n``, ``low``, ``high`` and ``mean``. A group's null rows become one row without copies, so that a group
+    of nulls alone stays. ``group_cols`` must not be null.
 
-def bracket_counts(v: Column, lo: Column, hi: Column) -> list[Column]:
-    """Aggregates: values below the bracket and values inside it."""
-    return [F.count_if(v < lo).alias("_below"), F.count_if((v >= lo) & (v <= hi)).alias("_inside")]
-
-
-def pick_ranks(present: DataFrame, checked: DataFrame, group_cols: Sequence[str], value_col: str,
-               ranks: dict[str, Column]) -> DataFrame:
-    """Exact values at the ranks, given per-group n, _min, _max, _lo, _hi, _below, _inside.
-
-    Where the bracket misses a rank the group's whole range is used instead, so the
-    result is exact either way; only bracketed values are sorted.
+    Copies are counted before rows move. The distinct values are cut into ranges, which may divide a group, and each range is
+    finished in its own task from the sums of the others. No task therefore gets a whole group because of its size.
     """
-    g = list(group_cols)
-    v = F.col(value_col)
-    ok = F.lit(True)
-    for k in ranks.values():
-        inside = (k < 1) | (k > F.col("n")) | ((F.col("_below") < k) & (k <= F.col("_below") + F.col("_inside")))
-        ok = ok & inside
-    bracket = checked.select(
-        *g, "n",
-        F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-        *[k.alias(f"_k_{name}") for name, k in ranks.items()])
-    cand = present.join(bracket, g).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    w = Window.partitionBy(*g).orderBy(v)
-    cand = cand.withColumn("_rank", F.row_number().over(w) + F.col("_below"))
-    picks = [F.max(F.when(F.col("_rank") == F.col(f"_k_{name}"), v)).alias(name) for name in ranks]
-    found = cand.where(F.col("_rank").isin(*[F.col(f"_k_{name}") for name in ranks])) \
-        .groupBy(*g).agg(*picks)
-    return bracket.select(*g, "n").join(found, g, "left")
-
-
-def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: str,
-                     ranks: dict[str, Column], fraction: float, accuracy: int = 10000) -> DataFrame:
-    """Exact k-th smallest values per group, for ranks near a known fraction of the count.
-
-    ``ranks`` maps an output name to a 1-based rank expression over ``n`` (the group's
-    count of non-null values). An approximate quantile sketch, merged map-side, brackets
-    the ranks; counts verify the bracket (falling back to the whole range where it
-    misses), and only values inside the bracket are sorted per group. A group holding a
-    third of all rows therefore sorts only a sliver of them.
-
-    Returns ``group_cols``, ``n`` and one column per rank (null when the rank is outside
-    1..n).
+    g, v = list(group_cols), F.col(value_col)
+    counts = values.groupBy(*g, value_col).agg(F.count(v).alias("copies"))
+    # Which range holds a value depends on the run, so it is settled by writing.
+    placed = materialize(counts.repartitionByRange(*g, value_col).withColumn("_range", F.spark_partition_id()), "value_counts")
+    whole = Window.partitionBy(*g)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_range", *g).agg(F.sum("copies").alias("_n"), F.min(v).alias("_low"), F.max(v).alias("_high"),
+                                            F.sum(v * F.col("copies")).alias("_sum"))
+    sums = sums.select("_range", *g, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("n"),
+                       F.min("_low").over(whole).alias("low"), F.max("_high").over(whole).alias("high"),
+                       F.try_divide(F.sum("_sum").over(whole), F.sum("_n").over(whole)).alias("mean"))
+    inside = Window.partitionBy("_range", *g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(sums, ["_range", *g]) \
+        .withColumn("through", F.col("_before") + F.sum("copies").over(inside)) \
+        .select(*g, value_col, "copies", "through", "n", "low", "high", "mean")
+
+
+def value_at_rank(rank: Column, value_col: str = "value") -> Column:
+    """Aggregate over ``ranked_values``: the group's value at a rank counted from 1; null outside 1..n."""
+    return F.min(F.when((rank >= 1) & (F.col("through") >= rank), F.col(value_col)))
+
+
+def order_statistics(values: DataFrame, group_cols: Sequence[str], value_col: str, ranks: dict[str, Column]) -> DataFrame:
+    """Exact k-th smallest values: ``group_cols``, ``n`` and a column for each rank (null outside 1..n).
+
+    ``ranks`` maps an output name to a rank, counted from 1, as an expression over ``n``, the group's number of non-null values.
     """
-    g = list(group_cols)
-    v = F.col(value_col)
-    present = values.where(v.isNotNull())
-    # Groups whose values are all null keep a row with n = 0 and null ranks.
-    stats = values.groupBy(*g).agg(
-        F.count(v).alias("n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
-        bracket_quantiles(v, fraction, accuracy).alias("_q"))
-    stats = stats.select(*g, "n", "_min", "_max", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    counted = present.join(stats.select(*g, "_lo", "_hi"), g).groupBy(*g).agg(
-        *bracket_counts(v, F.col("_lo"), F.col("_hi")))
-    checked = stats.join(counted, g, "left").fillna(0, ["_below", "_inside"])
-    return pick_ranks(present, checked, g, value_col, ranks)
+    return ranked_values(values, group_cols, value_col).groupBy(*group_cols).agg(
+        F.max("n").alias("n"), *[value_at_rank(k, value_col).alias(name) for name, k in ranks.items()])
 
 
 def kth_smallest(values: DataFrame, value_col: str, k: int, buckets: int = 4096) -> float | None:

@@ -11,7 +11,6 @@ from pumpguard.operators.features import sample_features
 from pumpguard.operators.readings import sensor_long
 from pumpguard.plans.common import CLEAN_READINGS_SQL, FEATURES_SQL, clean
 from pumpguard.presets import KEY, SENSORS
-from pumpguard.session import materialize
 
 G = ["split", KEY, "sensor"]
 
@@ -63,19 +62,12 @@ def sensor_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and sensor: non-empty bins among ten equal-width bins over its own range."""
-    long_all = _long_all(spark, data_dir)
-    v = F.col("value")
-    ranges = long_all.groupBy(*G).agg(F.min(v).alias("min_value"), F.max(v).alias("max_value"))
-    bins = profile.histogram_bins(long_all.where(v.isNotNull()), ranges)
-    return ranges.select(*G).join(bins, G, "left")
+    return profile.histogram_bins(_long_all(spark, data_dir))
 
 
 def extended_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sample and sensor: all ten statistics of the full feature list in one table.
-
-    The unpivoted readings are written once, then read by the three passes.
-    """
-    return profile.extended_profile_long(materialize(_long_all(spark, data_dir), "sensor_values"))
+    """Per sample and sensor: all ten statistics of the full feature list in one table."""
+    return profile.extended_profile(clean(spark, data_dir))
 
 
 def approx_sensor_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

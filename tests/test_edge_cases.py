@@ -12,7 +12,7 @@ from pumpguard.operators import metrics as mt
 from pumpguard.operators import scores as sc
 from pumpguard.operators.features import sample_features
 from pumpguard.operators.profile import extended_profile
-from pumpguard.operators.ranking import global_row_number, kth_smallest, order_statistics
+from pumpguard.operators.ranking import global_row_number, kth_smallest, order_statistics, ranked_values
 from pumpguard.plans.evaluation import fold_stability, machines_over_folds, val_labelled
 from pumpguard.sources.tables import READINGS_SCHEMA
 
@@ -134,7 +134,7 @@ def test_order_statistics_match_numpy(spark):
     rows = [(k, float(v)) for k, vs in groups.items() for v in vs]
     df = spark.createDataFrame(rows, "g string, v double")
     n = F.col("n")
-    st = order_statistics(df, ["g"], "v", {"a": F.floor((n + 1) / 2), "b": F.floor(n / 2) + 1}, 0.5)
+    st = order_statistics(df, ["g"], "v", {"a": F.floor((n + 1) / 2), "b": F.floor(n / 2) + 1})
     for r in st.collect():
         assert (r["a"] + r["b"]) / 2 == pytest.approx(float(np.median(groups[r["g"]])), abs=1e-12)
 
@@ -154,9 +154,19 @@ def test_correlation_of_constant_columns_is_null(spark):
     assert frame.groupBy("g").agg(safe_corr(F.col("x"), F.col("y")).alias("c")).where("c is not null").count() == 0
 
 
+def test_a_large_group_of_ties_is_counted_and_cut_into_ranges(spark):
+    rows = spark.range(60000).select(F.lit("long").alias("g"), F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(30000).cast("double").alias("value"))
+    ranked = ranked_values(rows.union(spark.createDataFrame([("short", 2.0), ("short", -0.0), ("short", 0.0)], rows.schema)), ["g"])
+    got = ranked.orderBy("g", "value").collect()
+    expected = sorted(i if i % 3 == 0 else 30000 for i in range(60000))
+    assert sum(r.copies for r in got if r.g == "long") == 60000 and {r.n for r in got if r.g == "long"} == {60000}
+    assert all(expected[r.through - 1] == r.value and expected[r.through - r.copies] == r.value for r in got if r.g == "long")
+    assert [(r.value, r.copies, r.through) for r in got if r.g == "short"] == [(0.0, 2, 2), (2.0, 1, 3)]
+
+
 def test_order_statistics_keep_groups_without_values(spark):
     frame = spark.createDataFrame([("a", None), ("a", None), ("b", 2.0)], "g string, v double")
-    got = {r.g: (r.n, r.mid) for r in order_statistics(frame, ["g"], "v", {"mid": F.floor((F.col("n") + 1) / 2)}, 0.5).collect()}
+    got = {r.g: (r.n, r.mid) for r in order_statistics(frame, ["g"], "v", {"mid": F.floor((F.col("n") + 1) / 2)}).collect()}
     assert got == {"a": (0, None), "b": (1, 2.0)}
 
 
