@@ -84,7 +84,7 @@ def ranked_values(values: DataFrame, group_cols: Sequence[str], value_col: str =
     whole = Window.partitionBy(*g)
     earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = placed.groupBy("_range", *g).agg(F.sum("copies").alias("_n"), F.min(v).alias("_low"), F.max(v).alias("_high"),
-                                            F.sum(v * F.col("copies")).alias("_sum"))
+                                            F.sum(v.cast("double") * F.col("copies")).alias("_sum"))
     sums = sums.select("_range", *g, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("n"),
                        F.min("_low").over(whole).alias("low"), F.max("_high").over(whole).alias("high"),
                        F.try_divide(F.sum("_sum").over(whole), F.sum("_n").over(whole)).alias("mean"))

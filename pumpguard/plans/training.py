@@ -47,15 +47,14 @@ def stored_rows(feature_table: DataFrame) -> DataFrame:
     return materialize(with_indicators(machine_ids(feature_table)), "encoded_rows")
 
 
-def training_table(rows: DataFrame, feature_set: str, categorical: dict[str, int]) -> DataFrame:
+def training_table(rows: DataFrame, cols: Sequence[str], categorical: dict[str, int]) -> DataFrame:
     """(sample_file, split, label, features) for labelled training and all test samples.
 
     Written and read back, so every fit reads a short lineage; sized to a partition per couple of
     hundred thousand samples.
     """
-    cols = feature_sets()[feature_set]
     table = assemble(rows.select(KEY, "split", "label", *cols), cols, categorical)
-    return materialize(table.repartition(_partitions(rows.count())), f"design_{feature_set}")
+    return materialize(table.repartition(_partitions(rows.count())), "design")
 
 
 @dataclass
@@ -75,10 +74,13 @@ def _fold_frame(train_all: DataFrame, seed: int, n_folds: int) -> DataFrame:
     return train_all.join(folds, KEY).withColumn("label", F.col("label").cast("double").alias("label", metadata=meta))
 
 
-def run_family(rows: DataFrame, runs: Sequence[RunSpec], feature_set: str, categorical: dict[str, int],
+def run_family(rows: DataFrame, runs: Sequence[RunSpec], feature_set: str | Sequence[str], categorical: dict[str, int],
                make_estimator: Callable[[RunSpec], Callable[[int], Estimator]], n_folds: int = N_FOLDS, parallelism: int = 8) -> list[FamilyRun]:
-    """Fit every (run, fold) of a family concurrently; ``make_estimator`` gives a run's function from a fold to a classifier."""
-    table = training_table(rows, feature_set, categorical)
+    """Fit every (run, fold) of a family concurrently; ``make_estimator`` gives a run's function from a fold to a classifier.
+
+    ``feature_set`` is the name of a preset one, or a list of columns.
+    """
+    table = training_table(rows, feature_sets()[feature_set] if isinstance(feature_set, str) else feature_set, categorical)
     train_all = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test").drop("split", "label")
     frames = {spec.run: materialize(_fold_frame(train_all, spec.split_seed, n_folds), "folds") for spec in runs}

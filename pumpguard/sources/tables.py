@@ -40,6 +40,14 @@ SCORES_SCHEMA = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+INPUTS_SCHEMA = T.StructType([
+    T.StructField("sample_file", T.StringType()),
+    T.StructField("family", T.StringType()),
+    T.StructField("run", T.IntegerType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("features_as_of", T.TimestampType()),
+])
+
 SUBMISSION_SCHEMA = T.StructType([
     T.StructField("sample_file", T.StringType()),
     T.StructField("label", T.IntegerType()),
@@ -49,6 +57,7 @@ TABLE_SCHEMAS = {
     "pump_readings": READINGS_SCHEMA,
     "failure_labels": LABELS_SCHEMA,
     "run_scores": SCORES_SCHEMA,
+    "run_inputs": INPUTS_SCHEMA,
     "prior_submission": SUBMISSION_SCHEMA,
 }
 
@@ -76,6 +85,11 @@ def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_scores")
 
 
+def run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature version behind each sample of each write of ``run_scores``."""
+    return read_table(spark, data_dir, "run_inputs")
+
+
 def prior_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prior_submission")
 

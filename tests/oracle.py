@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("pump_readings", "failure_labels", "run_scores", "prior_submission")
+TABLES = ("pump_readings", "failure_labels", "run_scores", "run_inputs", "prior_submission")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

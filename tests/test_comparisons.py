@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pumpguard.operators.drift import distribution_gaps
 from pumpguard.operators.encoding import grouped_folds
 from pumpguard.plans import comparisons
+from pumpguard.plans.common import clean
 from pumpguard.plans.ensemble import labelled_train_samples
 
 
@@ -69,3 +70,19 @@ def test_distribution_gaps_equal_brute_force(spark):
 def test_feature_drift_covers_every_feature(spark, tiny_dir):
     out = comparisons.feature_drift(spark, tiny_dir).toPandas()
     assert len(out) == out.feature.nunique() == 35 and out.distance.dropna().between(0, 1).all()
+
+
+def test_further_statistics_are_tried_on_the_same_folds(spark, tiny_dir):
+    got = comparisons.dormant_feature_trial(spark, tiny_dir).toPandas().pivot(index="fold", columns="feature_set")
+    assert got.index.tolist() == [1, 2, 3, 4, 5] and (got["rows"].preset == got["rows"].extended).all()
+    assert set(got.features.preset) == {39} and set(got.features.extended) == {82}
+    assert got["rows"].preset.sum() == labelled_train_samples(spark, tiny_dir).count()
+
+
+def test_warnings_settle_as_recordings_go_on(spark, tiny_dir):
+    got = comparisons.early_warning_curve(spark, tiny_dir).orderBy("tenths").toPandas()
+    labelled = labelled_train_samples(spark, tiny_dir)
+    sizes = [r["count"] for r in clean(spark, tiny_dir).join(labelled, "sample_file").groupBy("sample_file").count().collect()]
+    assert got.tenths.tolist() == list(range(1, 11)) and set(got.samples) == {len(sizes)}
+    assert got.readings.tolist() == [sum(-(-n * k // 10) for n in sizes) for k in range(1, 11)]
+    assert got.settled.is_monotonic_increasing and got.settled.iloc[-1] == len(sizes)
