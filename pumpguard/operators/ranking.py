@@ -44,6 +44,21 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], group_cols: Sequ
         .drop("_pid", "_local", "_first", "_offset")
 
 
+def with_partner(df: DataFrame, group: str, key: str, cols: Sequence[str], seed: int = 0) -> DataFrame:
+    """Add ``partner_{c}`` for each of ``cols``: its value in another row of the group, drawn at random.
+
+    Every row serves exactly one other as partner, so a group's values are exchanged, none repeated or lost. A row alone in its
+    group is its own partner. ``key`` identifies rows. Meant for few groups, which may be large.
+    """
+    drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), key))
+    placed = materialize(global_row_number(drawn, ["_draw", key], [group], "_place"), "partners")
+    # One row for each group.
+    last = F.broadcast(placed.groupBy(group).agg(F.max("_place").alias("_last")))
+    partners = placed.join(last, group).select(group, F.when(F.col("_place") == 1, F.col("_last")).otherwise(F.col("_place") - 1).alias("_place"),
+                                               *[F.col(c).alias(f"partner_{c}") for c in cols])
+    return placed.join(partners, [group, "_place"]).drop("_place", "_draw")
+
+
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], amount: str, out: str) -> DataFrame:
     """Add the sum of ``amount`` over a group's earlier rows; ``group_cols + order_cols`` must identify rows uniquely.
 

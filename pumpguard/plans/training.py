@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pumpguard.models.boosted_trees import BoostSettings
 from pumpguard.models.kfold import FoldResult, assemble, fit_fold, random_forest
-from pumpguard.models.shared_boosting import FoldModel, binned_table, boost, fit_features, fold_scores
+from pumpguard.models.shared_boosting import Features, FoldModel, binned_table, boost, fit_features, fold_scores
 from pumpguard.models.stored import store_models
 from pumpguard.operators import metrics as mt
 from pumpguard.operators.encoding import feature_sets, machine_ids, stratified_folds, with_indicators
@@ -59,11 +59,16 @@ def training_table(rows: DataFrame, cols: Sequence[str], categorical: dict[str,
 
 @dataclass
 class FamilyRun:
-    """A trained run: its fold models, and (sample_file, split, fold, prob) of every score."""
+    """A trained run: its fold models, and (sample_file, split, fold, prob) of every score.
+
+    A boosted run also has the ``samples`` as its models read them, and their ``features``.
+    """
 
     spec: RunSpec
     folds: list[FoldModel | FoldResult]
     scores: DataFrame
+    samples: DataFrame | None = None
+    features: Features | None = None
 
 
 def _fold_frame(train_all: DataFrame, seed: int, n_folds: int) -> DataFrame:
@@ -120,7 +125,7 @@ def boosted_runs(rows: DataFrame, runs: Sequence[tuple[RunSpec, str]], n_folds:
     for k, (spec, _) in enumerate(runs):
         own = models[k * n_folds:(k + 1) * n_folds]
         scores = fold_scores(table, own, len(categories))
-        out.append(FamilyRun(spec, own, scores.withColumn("split", F.when(F.col("split") == "train", "val").otherwise("test"))))
+        out.append(FamilyRun(spec, own, scores.withColumn("split", F.when(F.col("split") == "train", "val").otherwise("test")), table, features))
     return out
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from pumpguard.operators.drift import distribution_gaps
 from pumpguard.operators.encoding import grouped_folds
+from pumpguard.operators.features import labelled_training_features
+from pumpguard.operators.ranking import with_partner
 from pumpguard.plans import comparisons
-from pumpguard.plans.common import clean
+from pumpguard.plans.common import clean, features
 from pumpguard.plans.ensemble import labelled_train_samples
+from pumpguard.sources.tables import labels
 
 
 @pytest.mark.parametrize("sizes", [[50, 1, 1, 1], [3] * 17, [9, 8, 7, 7, 5, 5, 5, 4, 2, 2, 1, 1, 1], [4]])
@@ -86,3 +89,23 @@ def test_warnings_settle_as_recordings_go_on(spark, tiny_dir):
     assert got.tenths.tolist() == list(range(1, 11)) and set(got.samples) == {len(sizes)}
     assert got.readings.tolist() == [sum(-(-n * k // 10) for n in sizes) for k in range(1, 11)]
     assert got.settled.is_monotonic_increasing and got.settled.iloc[-1] == len(sizes)
+
+
+def test_partners_exchange_values_within_their_group(spark):
+    rows = [(f"s{i}", i % 3 if i else 9, i) for i in range(100)]
+    got = with_partner(spark.createDataFrame(rows, "sample_file string, fold int, v int").repartition(6), "fold", "sample_file", ["v"]).collect()
+    for fold in (0, 1, 2, 9):
+        own, taken = ([r[c] for r in got if r.fold == fold] for c in ("v", "partner_v"))
+        assert sorted(own) == sorted(taken) and (fold == 9 or all(a != b for a, b in zip(own, taken)))
+    assert len(got) == 100
+
+
+def test_importance_leaves_constant_features_alone(spark, sf_dir):
+    got = comparisons.feature_importance(spark, sf_dir).toPandas().set_index("feature")
+    assert len(got) == 33 and got.auc.nunique() == got.micro_f1.nunique() == 1
+    train = labelled_training_features(features(spark, sf_dir), labels(spark, sf_dir)).toPandas()
+    assert set(got.samples) == {len(train)}
+    for name in got.index:
+        if train[name].nunique(dropna=False) == 1:
+            assert got.loc[name, "shuffled_auc"] == got.loc[name, "auc"]
+    assert (got.shuffled_auc < got.auc).any()
