@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pumpguard.llm.text_arrays import pieces, shingles, words
 
-SEED_WORDS = 4
+SEED_WORDS = 3
 MIN_SCORE = 0.5
 SLICE_ITEMS = 20_000
 _MATCH, _MISS = 2, 1
@@ -26,7 +26,6 @@ class _Items(NamedTuple):
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    rare: np.ndarray
 
 
 def _read_items(rows: list) -> _Items:
@@ -39,7 +38,7 @@ def _read_items(rows: list) -> _Items:
     order = np.argsort(seeds, kind="stable")
     item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     place = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in grams)])
-    return _Items([r.item_id for r in rows], found, seeds[order], item[order], place[order], np.ones(len(order), bool))
+    return _Items([r.item_id for r in rows], found, seeds[order], item[order], place[order])
 
 
 def _hits(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, maybe: np.ndarray):
@@ -97,17 +96,15 @@ def _search(items: _Items, min_score: float):
                 low, high = (np.searchsorted(items.seeds, grams[at], side) for side in ("left", "right"))
                 repeat = np.repeat(np.arange(len(at)), high - low)
                 seed = np.arange(len(repeat)) - np.repeat(np.cumsum(high - low) - high, high - low)
-                begin, item, doc, rare = at[repeat] - items.place[seed], items.item[seed], doc[repeat], items.rare[seed]
+                begin, item, doc = at[repeat] - items.place[seed], items.item[seed], doc[repeat]
                 order = np.lexsort((begin, item, doc))
-                begin, item, doc, rare = begin[order], item[order], doc[order], rare[order]
+                begin, item, doc = begin[order], item[order], doc[order]
                 sizes = np.array([len(w) for w in items.words])
                 # Seeds whose alignments would begin within half an item of each other point to one passage.
                 new = np.r_[True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
                             | (begin[1:] - begin[:-1] > sizes[item[1:]] // 2)] if len(doc) else np.zeros(0, bool)
                 edges, best = np.append(np.flatnonzero(new), len(doc)), {}
                 for a, b in zip(edges[:-1], edges[1:]):
-                    if b - a == 1 and not rare[a]:
-                        continue
                     d, k = int(doc[a]), int(item[a])
                     size = int(sizes[k])
                     left = max(int(begin[a]) - size // 2, int(first[d]))
@@ -132,10 +129,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float =
                        slice_items: int = SLICE_ITEMS) -> DataFrame:
     """Passages that copy a benchmark item: ``doc_id``, ``item_id``, ``score``, ``begins``, ``passage``.
 
-    The seeds of an item (``item_id``, ``text``) are its n-grams of four words; the half found in the fewest documents counts as rare. Where
-    a text has a rare seed, or several others close together, it is aligned with the item by words, letter case and signs aside. ``score`` is 1 for a whole copy and falls with each
-    changed, missing or added word; one row per document and item has the best passage of at least ``min_score``, and the
-    character at which it begins. Null texts count as empty; items of under four words are too short to tell and
+    The seeds of an item (``item_id``, ``text``) are those three quarters of its three-word n-grams that the fewest documents hold. Where
+    a text has a seed, it is aligned with the item by words, letter case and signs aside. ``score`` is 1 for a whole copy and falls
+    with each changed, missing or added word; one row per document and item has the best passage of at least ``min_score``, and the
+    character at which it begins. Null texts count as empty; items of under three words are too short to tell and
     match nothing. Rows with a null ``doc_id`` are searched too. Repeated rows give repeated results.
     The benchmark goes to every task in slices of ``slice_items``, whatever its size; texts are never shuffled.
     """
@@ -157,8 +154,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: float =
         held = np.bincount(items.item, minlength=len(rows))
         nth = np.empty(len(order), int)
         nth[order] = np.arange(len(order)) - np.repeat(np.cumsum(held) - held, held)
-        found.append(docs.mapInArrow(_search(items._replace(rare=nth < np.maximum(held[items.item] // 2, 8)), min_score),
-                                     "doc_id long, item_id long, score double, begins long, passage string"))
+        rare = nth < -(-3 * held[items.item] // 4)
+        items = items._replace(seeds=items.seeds[rare], item=items.item[rare], place=items.place[rare])
+        found.append(docs.mapInArrow(_search(items, min_score), "doc_id long, item_id long, score double, begins long, passage string"))
 
     for row in source:
         rows.append(row)
