@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpguard.llm.components import components
@@ -263,6 +263,12 @@ def _divided(sets: DataFrame, percent: int, cell_docs: int, cell_shingles: int,
     return open_cells.select("cell", "doc_id", "shingles") if done is None else done.union(open_cells.select("cell", "doc_id", "shingles"))
 
 
+def _sharing_parts(by_part: DataFrame) -> DataFrame:
+    """Link each text to the first one that has the same part. The parts, many for each text, are moved only once."""
+    first = F.min("doc_id").over(Window.partitionBy("part"))
+    return by_part.select("doc_id", first.alias("other")).where("doc_id > other")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, cell_docs: int = 4096,
                           cell_shingles: int = 8_000_000) -> DataFrame:
     """Each document's group of near duplicates: ``doc_id``, ``n_shingles``, ``component_id``.
@@ -287,9 +293,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                            .join(copies, ["digest_a", "digest_b", "n_shingles"], "left")
                            .select("doc_id", "n_shingles", F.coalesce("kept", "doc_id").alias("kept")))
 
-    by_part = found.where("part is not null").select("part", "doc_id")
-    firsts = by_part.groupBy("part").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last")).where("other < last")
-    edges = by_part.join(firsts, "part").where("doc_id > other").select("doc_id", "other") \
+    edges = _sharing_parts(found.where("part is not null").select("part", "doc_id")) \
         .union(found.where("other is not null").select("doc_id", "other")) \
         .union(members.where("doc_id > kept").select("doc_id", "kept"))
     regions = components(edges, tables)
@@ -298,7 +302,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     # Of equal sets one document goes on; a region left with one document needs no comparison.
     inside = regions.join(members.where("doc_id = kept").select(F.col("doc_id").alias("node")), "node")
     busy = inside.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root")
-    inside = inside.join(busy, "root").select(F.col("root").alias("cell"), F.col("node").alias("doc_id"))
+    # Written, so that its size is known: while it is small, the texts stay where they are.
+    inside = tables.write(inside.join(busy, "root").select(F.col("root").alias("cell"), F.col("node").alias("doc_id")))
     sets = tables.write(docs.join(inside, "doc_id").select("cell", "doc_id", "text")
                         .mapInArrow(_with_sets(shingle_words), "cell long, doc_id long, shingles binary"))
     cells = _divided(sets, percent, cell_docs, cell_shingles, tables)

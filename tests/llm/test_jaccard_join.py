@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from pumpguard.llm.jaccard_join import near_duplicate_groups
+from pumpguard.llm.jaccard_join import _sharing_parts, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, lang string, n long"
 
@@ -53,3 +53,11 @@ def test_groups_equal_brute_force(spark, words, percent, cell_docs):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_parts_of_texts_are_moved_once(spark, capsys):
+    parts = spark.createDataFrame([(7, 3), (7, 1), (7, 2), (8, 1), (9, 4), (9, 5)], "part long, doc_id long")
+    links = _sharing_parts(parts)
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (3, 1), (5, 4)]
+    links.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange") == 1
