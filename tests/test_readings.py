@@ -1,6 +1,13 @@
 import pytest
 
-from pumpguard.operators.readings import head_rows
+from pyspark.sql import functions as F
+
+from pumpguard.operators import profile
+from pumpguard.operators.features import sample_features
+from pumpguard.operators.readings import by_sample, head_rows, sensor_long
+from pumpguard.presets import SENSORS
+from pumpguard.sources import tables
+from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("n", [1, 4, 5, 6, 11, 12, 13, 100])
@@ -10,3 +17,26 @@ def test_head_rows_keep_the_first_readings_of_each_split(spark, n):
     got = head_rows(spark.createDataFrame(rows, "split string, sample_file string, row_no long").repartition(5), n).collect()
     want = [r for split in ("train", "test") for r in sorted(r for r in rows if r[0] == split)[:n]]
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+STATISTICS = {
+    "features": lambda clean, whole: sample_features(clean, whole=whole),
+    "profile": lambda clean, whole: profile.extended_profile(clean, whole=whole).select("split", "sample_file", "sensor", "n", "distinct_values", "median", "num_bins"),
+    "medians": lambda clean, whole: profile.exact_medians(sensor_long(clean, SENSORS, keep_nulls=True), whole=whole),
+}
+
+
+@pytest.mark.parametrize("name", STATISTICS)
+def test_readings_of_a_sample_are_moved_once_and_long_samples_get_equal_results(spark, odd_dir, capsys, name):
+    raw = tables.readings(spark, odd_dir)
+    whole = by_sample(raw, STATISTICS[name])
+    whole.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Exchange") == 1
+    keys = [c for c in ("split", "sample_file", "sensor") if c in whole.columns]
+    assert_same(whole, by_sample(raw, STATISTICS[name], whole_sample=5).toPandas(), keys, rtol=1e-9, atol=1e-9)
+
+
+def test_estimates_of_few_distinct_values_are_exact(spark):
+    long = spark.range(50 * 300).select(F.lit("train").alias("split"), (F.col("id") % 50).cast("string").alias("sample_file"),
+                                        F.lit("oil_temp").alias("sensor"), (F.col("id") / 7).alias("value"))
+    assert {r.distinct_estimate for r in profile.approx_distinct(long).collect()} == {300.0}
