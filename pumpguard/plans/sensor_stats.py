@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpguard.functions.stats import safe_corr
 from pumpguard.operators import profile
 from pumpguard.operators.features import sample_features
-from pumpguard.operators.readings import sensor_long
+from pumpguard.operators.readings import by_sample, sensor_long
 from pumpguard.plans.common import CLEAN_READINGS_SQL, FEATURES_SQL, clean
 from pumpguard.presets import KEY, SENSORS
+from pumpguard.sources import tables
 
 G = ["split", KEY, "sensor"]
 
 
+def _per_sensor(spark: SparkSession, data_dir: str, stats: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``stats`` of the readings in long form, missing ones included; it is also told whether each sample lies in one task."""
+    return by_sample(tables.readings(spark, data_dir), lambda clean, whole: stats(sensor_long(clean, SENSORS, keep_nulls=True), whole))
+
+
 def _long_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_long(clean(spark, data_dir), SENSORS, keep_nulls=True)
+    return _per_sensor(spark, data_dir, lambda long, _: long)
 
 
 def sensor_min_max_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +36,11 @@ def sensor_min_max_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and sensor: exact number of distinct values (0.0 and -0.0 are one)."""
-    return _long_all(spark, data_dir).groupBy(*G).agg(F.count_distinct("value").alias("distinct_values"))
+    return _per_sensor(spark, data_dir, lambda long, _: long.groupBy(*G).agg(F.count_distinct("value").alias("distinct_values")))
 
 
 def _moment_column(spark: SparkSession, data_dir: str, col: str) -> DataFrame:
-    return profile.moments(_long_all(spark, data_dir)).select(*G, col)
+    return _per_sensor(spark, data_dir, lambda long, _: profile.moments(long).select(*G, col))
 
 
 def sensor_std(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,27 +65,27 @@ def sensor_normality_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and sensor: exact median of the non-missing readings."""
-    return profile.exact_medians(_long_all(spark, data_dir))
+    return _per_sensor(spark, data_dir, lambda long, whole: profile.exact_medians(long, whole=whole))
 
 
 def sensor_histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and sensor: non-empty bins among ten equal-width bins over its own range."""
-    return profile.histogram_bins(_long_all(spark, data_dir))
+    return _per_sensor(spark, data_dir, lambda long, whole: profile.histogram_bins(long, whole=whole))
 
 
 def extended_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and sensor: all ten statistics of the full feature list in one table."""
-    return profile.extended_profile(clean(spark, data_dir))
+    return by_sample(tables.readings(spark, data_dir), lambda clean, whole: profile.extended_profile(clean, whole=whole))
 
 
 def approx_sensor_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sample and sensor: HyperLogLog++ estimate of the distinct values (1% error)."""
-    return profile.approx_distinct(_long_all(spark, data_dir))
+    """Per sample and sensor: HyperLogLog estimate of the distinct values (0.8% error)."""
+    return _per_sensor(spark, data_dir, lambda long, _: profile.approx_distinct(long))
 
 
 def approx_sensor_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and sensor: a sketch median within 0.1% of the middle rank."""
-    return profile.approx_medians(_long_all(spark, data_dir))
+    return _per_sensor(spark, data_dir, lambda long, _: profile.approx_medians(long))
 
 
 def rpm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def rpm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_with_rpm_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled feature table with the speed correlation, computed in the same aggregate."""
     corr = safe_corr(F.col("engine_rpm"), F.col("pump_rpm")).alias("engine_pump_rpm_corr")
-    return sample_features(clean(spark, data_dir), extra=[corr])
+    return by_sample(tables.readings(spark, data_dir), lambda clean, whole: sample_features(clean, extra=[corr], whole=whole))
 
 
 # Reference SQL (DuckDB): clean readings unpivoted, nulls kept so every sensor has a row.
